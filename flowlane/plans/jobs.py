@@ -10,11 +10,25 @@ a new run folder each time, and return what they landed as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowlane.operators import audits, synth, upkeep
+from flowlane.operators import decode as decode_ops
 from flowlane.operators import flows as flow_reports
+from flowlane.operators.decode import decode_messages
+from flowlane.plans import load
+from flowlane.schema import ENVELOPE_COLUMNS, FLOW_COLUMNS, FLOW_SCHEMA, POSITION_COLUMNS
 from flowlane.session import run_folder, unique_suffix
 from flowlane.sources import log as msglog
-from flowlane.streaming.ingest import AVAILABLE_NOW, IngestJob, ingest_once
+from flowlane.sources import tables
+from flowlane.streaming.ingest import (
+    AVAILABLE_NOW,
+    QUARANTINE,
+    QUARANTINE_COLUMNS,
+    IngestJob,
+    ingest_once,
+    run_ingest,
+)
 
 MAIN_TOPIC = "netflow.raw"
 SMOKE_TOPIC = "netflow.raw.smoke"
@@ -100,3 +114,216 @@ def ingest_protocol_totals(spark: SparkSession, tables_dir: str, topic: str = MA
 def topic_scan(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """One row per message position of a topic, envelope unchanged."""
     return msglog.topic_scan(spark, messages_path(tables_dir), topic)
+
+
+def flow_ingest_timed(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC,
+                      interval: str = "60 seconds") -> DataFrame:
+    """Ingest on a processing-time trigger; stopped once every present message landed."""
+    job = ingest_job(spark, messages_path(tables_dir), "flow_ingest_timed", topic, trigger=interval)
+    return ingest_once(spark, job)
+
+
+def flow_ingest_fanout(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC,
+                       partition_by: tuple[str, ...] = ("ip_proto",)) -> DataFrame:
+    """Ingest into a table partitioned by ``partition_by``, fan-out writes, no shuffle or sort."""
+    job = ingest_job(spark, messages_path(tables_dir), "flow_ingest_fanout", topic,
+                     partition_by=partition_by, distribution="none")
+    return ingest_once(spark, job).select(*FLOW_COLUMNS)
+
+
+def flow_ingest_no_shuffle(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC,
+                           partition_by: tuple[str, ...] = (), distribution: str = "none") -> DataFrame:
+    """Ingest with write distribution ``none`` (no shuffle) or ``clustered`` by partition values."""
+    job = ingest_job(spark, messages_path(tables_dir), "flow_ingest_distribution", topic,
+                     partition_by=partition_by, distribution=distribution)
+    return ingest_once(spark, job).select(*FLOW_COLUMNS)
+
+
+def flow_ingest_avro_files(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC,
+                           fmt: str = tables.PARQUET) -> DataFrame:
+    """Ingest into a table whose data files are ``fmt`` (parquet with zstd, or avro)."""
+    job = ingest_job(spark, messages_path(tables_dir), "flow_ingest_files", topic, fmt=fmt)
+    return ingest_once(spark, job)
+
+
+def flow_ingest_quarantine(spark: SparkSession, tables_dir: str, topics=ALL_TOPICS) -> DataFrame:
+    """Ingest topics that may hold malformed payloads; returns the quarantined messages."""
+    job = ingest_job(spark, messages_path(tables_dir), "flow_ingest_quarantine", tuple(topics),
+                     on_malformed=QUARANTINE)
+    job.quarantine_table = f"{job.table}_quarantine"
+    job.quarantine_location = f"{job.location}_quarantine"
+    run_ingest(spark, job)
+    return spark.read.table(job.quarantine_table).select(*QUARANTINE_COLUMNS)
+
+
+# ------------------------------------------------------------ message log
+
+
+def decode_flow_messages(spark: SparkSession, tables_dir: str, topics=(MAIN_TOPIC,)) -> DataFrame:
+    """Decoded flow fields of every message position of the chosen topics."""
+    log = msglog.read_log(spark, messages_path(tables_dir)).filter(F.col("topic").isin(list(topics)))
+    # Decode map-side, then drop copies of a position: the shuffle carries typed columns.
+    decoded = decode_messages(log.select(*POSITION_COLUMNS, "value"), POSITION_COLUMNS)
+    return msglog.distinct_positions(decoded)
+
+
+def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.malformed_message_report(msglog.read_log(spark, messages_path(tables_dir)))
+
+
+def offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.offset_audit(msglog.read_log(spark, messages_path(tables_dir)))
+
+
+def payload_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.payload_multiplicity(msglog.read_log(spark, messages_path(tables_dir)))
+
+
+def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.payload_size_profile(msglog.read_log(spark, messages_path(tables_dir)))
+
+
+def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.message_rate_per_minute(msglog.read_log(spark, messages_path(tables_dir)))
+
+
+def arrival_lag_report(spark: SparkSession, tables_dir: str, lateness_seconds: float = 60.0) -> DataFrame:
+    return audits.arrival_lag_report(msglog.read_log(spark, messages_path(tables_dir)), lateness_seconds)
+
+
+def flow_timestamps(spark: SparkSession, tables_dir: str, delay_seconds: float = 1.0) -> DataFrame:
+    return audits.flow_timestamps(msglog.read_log(spark, messages_path(tables_dir)), delay_seconds)
+
+
+def replay_batches(spark: SparkSession, tables_dir: str, topic: str = SMOKE_TOPIC, cycles: int = 3) -> DataFrame:
+    """Every message of ``topic`` (one per position) repeated ``cycles`` times."""
+    batch = msglog.topic_scan(spark, messages_path(tables_dir), topic).select(*POSITION_COLUMNS, "value")
+    return synth.replay(batch, cycles).select(*POSITION_COLUMNS, "cycle", "value")
+
+
+def topic_publish(spark: SparkSession, tables_dir: str, target_topic: str = "netflow.raw.copy",
+                  partitions: int = 3, source_topic: str = SMOKE_TOPIC) -> DataFrame:
+    """Publish the values of ``source_topic`` to ``target_topic`` of a new file log."""
+    run = run_folder(spark, "topic_publish")
+    values = msglog.topic_scan(spark, messages_path(tables_dir), source_topic).select("value")
+    sent = msglog.topic_publish(values, f"{run}/log", target_topic, partitions=partitions,
+                                existing=msglog.read_log(spark, messages_path(tables_dir)))
+    return sent.select(*ENVELOPE_COLUMNS)
+
+
+# ------------------------------------------------------------ flow records
+
+
+def encode_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flow row with its binary record (null when a field is null)."""
+    return decode_ops.encode_records(read_table(spark, tables_dir, "flow_records"))
+
+
+def encode_decode_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows without nulls, encoded and decoded back; equal to the input as a multiset."""
+    flows = read_table(spark, tables_dir, "flow_records").dropna(how="any")
+    encoded = decode_ops.encode_records(flows).select("value")
+    return decode_messages(encoded)
+
+
+def flow_table_compaction(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Copy the flow table into few files of at most ``rows_per_file`` rows at a new location."""
+    run = run_folder(spark, "flow_table_compaction")
+    return upkeep.compact(read_table(spark, tables_dir, "flow_records"), f"{run}/table", rows_per_file)
+
+
+def flow_table_format_rewrite(spark: SparkSession, tables_dir: str, fmt: str = tables.AVRO) -> DataFrame:
+    """Copy the flow table into a new table whose data files are ``fmt``."""
+    run = run_folder(spark, "flow_table_format_rewrite")
+    return upkeep.rewrite_format(read_table(spark, tables_dir, "flow_records"), f"{run}/table", fmt)
+
+
+# ------------------------------------------------------------ synthetic load
+
+
+def producer_run_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity of each load request; rejected ones are written to a quarantine folder."""
+    runs = read_table(spark, tables_dir, "producer_runs")
+    run = run_folder(spark, "producer_run_validation")
+    load.rejected_runs(runs).write.mode("errorifexists").parquet(f"{run}/rejected")
+    return synth.validation_report(runs)
+
+
+def flow_synth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth.flow_synth(
+        read_table(spark, tables_dir, "producer_runs"),
+        read_table(spark, tables_dir, "address_ranges"),
+        read_table(spark, tables_dir, "value_domains"),
+    )
+
+
+def cidr_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth.cidr_expand(read_table(spark, tables_dir, "address_ranges"))
+
+
+def address_sample(spark: SparkSession, tables_dir: str, n: int = 1_000_000, draw_key: int = 42) -> DataFrame:
+    return synth.address_sample(spark, read_table(spark, tables_dir, "address_ranges"), n, draw_key)
+
+
+def flow_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all valid finite load requests to a new file log beside the given one."""
+    run = run_folder(spark, "flow_load")
+    runs = read_table(spark, tables_dir, "producer_runs")
+    load.rejected_runs(runs).write.mode("errorifexists").parquet(f"{run}/rejected")
+    return load.flow_load(
+        runs,
+        read_table(spark, tables_dir, "address_ranges"),
+        read_table(spark, tables_dir, "value_domains"),
+        f"{run}/log",
+        existing=msglog.read_log(spark, messages_path(tables_dir)),
+    )
+
+
+def flow_load_stream(spark: SparkSession, tables_dir: str, cycles: int = 3) -> DataFrame:
+    """Serve endless load requests as a stream, stopped after ``cycles`` complete cycles."""
+    run = run_folder(spark, "flow_load_stream")
+    sent_dir = f"{run}/sent"
+
+    def keep(cycle: int, sent: DataFrame) -> None:
+        sent.select(*load.LOAD_COLUMNS).write.mode("append").parquet(sent_dir)
+
+    query = load.start_load_stream(
+        spark,
+        read_table(spark, tables_dir, "producer_runs"),
+        read_table(spark, tables_dir, "address_ranges"),
+        read_table(spark, tables_dir, "value_domains"),
+        f"{run}/log",
+        f"{run}/checkpoint",
+        existing=msglog.read_log(spark, messages_path(tables_dir)),
+        on_cycle=keep,
+    )
+    try:
+        while True:
+            if query.exception() is not None:
+                raise query.exception()
+            progress = query.lastProgress
+            if progress is not None and progress["batchId"] >= cycles - 1:
+                break
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    return spark.read.parquet(sent_dir).filter(F.col("cycle") <= cycles)
+
+
+def load_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the valid finite requests, then ingest exactly what was published."""
+    run = run_folder(spark, "load_then_ingest")
+    runs = read_table(spark, tables_dir, "producer_runs")
+    sent = load.flow_load(
+        runs,
+        read_table(spark, tables_dir, "address_ranges"),
+        read_table(spark, tables_dir, "value_domains"),
+        f"{run}/log",
+        existing=msglog.read_log(spark, messages_path(tables_dir)),
+    )
+    topics = [r["topic"] for r in sent.select("topic").distinct().collect()]
+    if not topics:
+        return spark.createDataFrame([], FLOW_SCHEMA)
+    # The new log holds only the messages just published.
+    job = ingest_job(spark, f"{run}/log", "load_then_ingest", tuple(topics))
+    return ingest_once(spark, job)

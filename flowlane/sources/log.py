@@ -229,7 +229,7 @@ def topic_publish(
         fresh = topics
     new_parts = fresh.select(
         "topic",
-        F.explode(F.sequence(F.lit(0), F.lit(int(partitions) - 1))).cast("int").alias("partition"),
+        F.explode(F.sequence(F.lit(0), F.lit(int(partitions) - 1))).alias("partition"),
         F.lit(None).cast("bigint").alias("mark"),
     )
     parts = new_parts if marks is None else marks.unionByName(new_parts)

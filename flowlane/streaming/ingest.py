@@ -206,13 +206,19 @@ def run_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
     processing-time trigger they run on their cadence until all available
     messages are processed and are then stopped.
     """
+    present = None
+    if job.trigger != AVAILABLE_NOW:
+        if job.source_format != msglog.FILES:
+            raise ValueError("a bounded run of a broker topic uses trigger='available_now'")
+        # Rows the file source will read: every row of the log files present now.
+        present = msglog.read_log(spark, job.source).count()
     queries = start_ingest(spark, job)
     try:
         for q in queries:
-            if job.trigger == AVAILABLE_NOW:
+            if present is None:
                 q.awaitTermination()
             else:
-                q.processAllAvailable()
+                await_input_rows(q, present)
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()
@@ -223,6 +229,30 @@ def run_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
     return queries
 
 
+def await_input_rows(query: StreamingQuery, expected_rows: int, poll_seconds: float = 0.2,
+                     timeout_seconds: float | None = None) -> None:
+    """Block until a running query has read ``expected_rows`` source rows.
+
+    Used to stop a processing-time ingest once everything present at start
+    has landed, without waiting for one more (empty) trigger interval as
+    processAllAvailable does.
+    """
+    import time
+
+    seen: dict[int, int] = {}
+    start = time.monotonic()
+    while True:
+        if query.exception() is not None:
+            raise query.exception()
+        for p in query.recentProgress:
+            seen[p["batchId"]] = p["numInputRows"]
+        if seen and sum(seen.values()) >= expected_rows and not query.status["isTriggerActive"]:
+            return
+        if timeout_seconds is not None and time.monotonic() - start > timeout_seconds:
+            raise TimeoutError(f"{query.name or query.id} read {sum(seen.values())} of {expected_rows} rows")
+        query.awaitTermination(poll_seconds)
+
+
 def ingest_once(spark: SparkSession, job: IngestJob) -> DataFrame:
     """Run the ingest to the end of the log and read the flow table back."""
     run_ingest(spark, job)
