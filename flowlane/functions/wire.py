@@ -69,8 +69,11 @@ def string_hex(c: Column) -> Column:
     return F.concat(_varint_hex(length, 5), F.hex(F.encode(c, "UTF-8")))
 
 
-def encode_flow(fields: dict[str, Column] | None = None) -> Column:
-    """Column expression giving each row's record as BINARY.
+def encode_flow_expr(fields: dict[str, Column] | None = None) -> Column:
+    """Column expression giving each row's record as BINARY, built from hex text.
+
+    Kept as an independent second encoder to check the batch encoder
+    against; it is several times slower (string work per byte).
 
     ``fields`` maps flow field names to Columns (default: the columns of the
     same names). A row with any null field encodes to null, since the record
@@ -85,6 +88,105 @@ def encode_flow(fields: dict[str, Column] | None = None) -> Column:
     return F.unhex(F.concat(*parts))
 
 
+def _zigzag_np(n: np.ndarray) -> np.ndarray:
+    return (n.astype(np.uint64) << np.uint64(1)) ^ (n >> 63).astype(np.uint64)
+
+
+def _varint_sizes(z: np.ndarray) -> np.ndarray:
+    size = np.ones(len(z), dtype=np.int64)
+    for k in range(1, MAX_VARINT_BYTES):
+        size += (z >> np.uint64(7 * k)) != 0
+    return size
+
+
+def _string_parts(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(valid, start, length, data) of an Arrow string array."""
+    valid, start, end, data = _binary_parts(arr)
+    return valid, start, end - start, data
+
+
+def encode_struct_batch(rows: pa.StructArray) -> pa.Array:
+    """Encode one Arrow batch of flow structs into binary records (null if any field is null)."""
+    if isinstance(rows, pa.ChunkedArray):
+        rows = rows.combine_chunks()
+    n = len(rows)
+    ok = np.ones(n, dtype=bool) if rows.null_count == 0 else rows.is_valid().to_numpy(zero_copy_only=False)
+    plan = []
+    total = np.zeros(n, dtype=np.int64)
+    for i, (name, kind) in enumerate(FLOW_FIELDS):
+        col = rows.field(i)
+        if kind == "long":
+            valid = col.is_valid().to_numpy(zero_copy_only=False)
+            vals = col.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            z = _zigzag_np(vals)
+            size = _varint_sizes(z)
+            plan.append((z, size, None))
+            total += size
+        else:
+            if not (pa.types.is_string(col.type) or pa.types.is_large_string(col.type)):
+                col = col.cast(pa.large_string())
+            valid, start, length, data = _string_parts(col)
+            length = np.where(valid, length, 0)
+            z = (length.astype(np.uint64) << np.uint64(1))
+            size = _varint_sizes(z)
+            plan.append((z, size, (start, length, data)))
+            total += size + length
+        ok &= valid
+    total = np.where(ok, total, 0)
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(total, out=offsets[1:])
+    out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    cur = offsets[:-1].copy()
+    rows_ok = np.flatnonzero(ok)
+    cur_ok = cur[rows_ok]
+    for z, size, text in plan:
+        z_ok, size_ok = z[rows_ok], size[rows_ok]
+        for k in range(MAX_VARINT_BYTES):
+            has = size_ok > k
+            if not has.any():
+                break
+            b = (z_ok[has] >> np.uint64(7 * k)) & np.uint64(0x7F)
+            more = size_ok[has] > k + 1
+            out[cur_ok[has] + k] = (b | (more.astype(np.uint64) << np.uint64(7))).astype(np.uint8)
+        cur_ok = cur_ok + size_ok
+        if text is not None:
+            start, length, data = text
+            ln = length[rows_ok]
+            tot = int(ln.sum())
+            if tot:
+                base = np.repeat(cur_ok - np.concatenate(([0], np.cumsum(ln)[:-1])), ln)
+                src = np.repeat(start[rows_ok] - np.concatenate(([0], np.cumsum(ln)[:-1])), ln)
+                step = np.arange(tot, dtype=np.int64)
+                out[base + step] = data[src + step]
+            cur_ok = cur_ok + ln
+    nulls = int(n - ok.sum())
+    validity = pa.py_buffer(np.packbits(ok, bitorder="little")) if nulls else None
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), n, [validity, pa.py_buffer(offsets), pa.py_buffer(out)], null_count=nulls
+    )
+
+
+@F.arrow_udf(T.BinaryType())
+def _encode_udf(rows: pa.Array) -> pa.Array:
+    return encode_struct_batch(rows)
+
+
+def encode_flow(fields: dict[str, Column] | None = None) -> Column:
+    """Column giving each row's record as BINARY, encoded in Arrow batches.
+
+    ``fields`` maps flow field names to Columns (default: the columns of the
+    same names). A row with any null field encodes to null, since the record
+    has no nullable fields. Fields are written in wire order whatever the
+    order of the input columns. Encoding runs vectorized over whole Arrow
+    batches: a varint costs a few array operations per batch, not per row.
+    """
+    cols = []
+    for name, kind in FLOW_FIELDS:
+        c = fields[name] if fields and name in fields else F.col(name)
+        cols.append(c.cast("bigint" if kind == "long" else "string").alias(name))
+    return _encode_udf(F.struct(*cols))
+
+
 # ---------------------------------------------------------------- decoding
 
 # Fields of the decoder's result: a malformed flag, the count of bytes left
@@ -225,21 +327,3 @@ def _decode_udf(values: pa.Array) -> pa.Array:
 def decode_struct(value: Column) -> Column:
     """Struct Column of the raw decode of a binary record column."""
     return _decode_udf(value)
-
-
-def decoded_fields(raw: Column) -> tuple[list[Column], Column, Column]:
-    """Typed flow fields, malformed flag and trailing byte count from a raw decode.
-
-    Strings are checked for valid UTF-8 here, JVM-side; a record holding an
-    invalid string counts as malformed and all its fields become null.
-    """
-    utf8_ok = F.lit(True)
-    for name in STRING_COLUMNS:
-        utf8_ok = utf8_ok & F.coalesce(F.is_valid_utf8(raw[name].cast("string")), F.lit(True))
-    malformed = raw["malformed"] | ~utf8_ok
-    fields = []
-    for name, kind in FLOW_FIELDS:
-        c = raw[name].cast("string") if kind == "string" else raw[name]
-        fields.append(F.when(~malformed | malformed.isNull(), c).alias(name))
-    trailing = F.when(~malformed, raw["trailing_bytes"])
-    return fields, malformed, trailing

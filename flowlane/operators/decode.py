@@ -9,41 +9,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlane.functions.wire import decode_struct, decoded_fields, encode_flow
-from flowlane.schema import FLOW_COLUMNS
+from flowlane.functions.wire import decode_struct, encode_flow
+from flowlane.schema import FLOW_COLUMNS, FLOW_FIELDS, STRING_COLUMNS
 
 FAIL = "fail"
 FLAG = "flag"
 
 
-def with_decoded(df: DataFrame, column: str = "value") -> DataFrame:
+def with_decoded(df: DataFrame, column: str = "value", fail_malformed: bool = False) -> DataFrame:
     """Add the 17 flow fields plus ``_malformed`` and ``_trailing_bytes``.
 
     ``_malformed`` is null for a null value, true when the record cannot be
-    read whole, false otherwise. All other columns are kept.
+    read whole, false otherwise. All other columns are kept. The decoder
+    runs once per row; the malformed flag is its own column so the UTF-8
+    checks behind it are computed once, not once per field. With
+    ``fail_malformed`` every field raises on a malformed row, so the check
+    holds whichever fields a consumer keeps.
     """
-    raw_name = "_raw_record"
-    staged = df.withColumn(raw_name, decode_struct(F.col(column)))
-    fields, malformed, trailing = decoded_fields(F.col(raw_name))
+    raw = F.col("_raw_record")
+    staged = df.withColumn("_raw_record", decode_struct(F.col(column)))
+    utf8_ok = F.lit(True)
+    for name in STRING_COLUMNS:
+        utf8_ok = utf8_ok & F.coalesce(F.is_valid_utf8(raw[name].cast("string")), F.lit(True))
+    staged = staged.withColumn("_malformed", raw["malformed"] | ~utf8_ok)
+    bad = F.coalesce(F.col("_malformed"), F.lit(False))
+    if fail_malformed:
+        where = F.lit("")
+        if {"topic", "partition", "offset"} <= set(df.columns):
+            where = F.concat(F.lit(" at "), F.concat_ws("/", "topic", F.col("partition").cast("string"),
+                                                        F.col("offset").cast("string")))
+        bad_value = F.raise_error(F.concat(F.lit("malformed flow payload"), where))
+    else:
+        bad_value = F.lit(None)
+    fields = []
+    for name, kind in FLOW_FIELDS:
+        c = raw[name].cast("string") if kind == "string" else raw[name]
+        fields.append(F.when(bad, bad_value.cast("string" if kind == "string" else "bigint")).otherwise(c).alias(name))
     return staged.select(
-        *[c for c in df.columns],
+        *df.columns,
         *fields,
-        malformed.alias("_malformed"),
-        trailing.alias("_trailing_bytes"),
+        F.col("_malformed"),
+        F.when(~bad, raw["trailing_bytes"]).alias("_trailing_bytes"),
     )
 
 
-def fail_on_malformed(malformed: Column, where: Column | None = None) -> Column:
-    """A boolean Column that raises when a row's payload is malformed."""
-    msg = F.lit("malformed flow payload")
-    if where is not None:
-        msg = F.concat(msg, F.lit(" at "), where)
-    return F.when(F.coalesce(malformed, F.lit(False)), F.raise_error(msg)).otherwise(F.lit(True))
-
-
 def decode_messages(
     df: DataFrame,
     keep: Sequence[str] = (),
@@ -58,14 +70,10 @@ def decode_messages(
     With ``"flag"`` the boolean ``malformed`` column is added instead and
     malformed rows have null fields.
     """
-    decoded = with_decoded(df, column)
     if on_malformed == FAIL:
-        where = None
-        if {"topic", "partition", "offset"} <= set(df.columns):
-            where = F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
-        checked = decoded.filter(fail_on_malformed(F.col("_malformed"), where))
-        return checked.select(*keep, *FLOW_COLUMNS)
+        return with_decoded(df, column, fail_malformed=True).select(*keep, *FLOW_COLUMNS)
     if on_malformed == FLAG:
+        decoded = with_decoded(df, column)
         return decoded.select(*keep, *FLOW_COLUMNS, F.coalesce("_malformed", F.lit(False)).alias("malformed"))
     raise ValueError(f"on_malformed must be 'fail' or 'flag', not {on_malformed!r}")
 

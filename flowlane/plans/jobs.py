@@ -162,13 +162,15 @@ def flow_ingest_quarantine(spark: SparkSession, tables_dir: str, topics=ALL_TOPI
 def decode_flow_messages(spark: SparkSession, tables_dir: str, topics=(MAIN_TOPIC,)) -> DataFrame:
     """Decoded flow fields of every message position of the chosen topics."""
     log = msglog.read_log(spark, messages_path(tables_dir)).filter(F.col("topic").isin(list(topics)))
+    log = msglog.spread_input(log.select(*POSITION_COLUMNS, "value"))
     # Decode map-side, then drop copies of a position: the shuffle carries typed columns.
     decoded = decode_messages(log.select(*POSITION_COLUMNS, "value"), POSITION_COLUMNS)
     return msglog.distinct_positions(decoded)
 
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.malformed_message_report(msglog.read_log(spark, messages_path(tables_dir)))
+    log = msglog.read_log(spark, messages_path(tables_dir)).select(*POSITION_COLUMNS, "value")
+    return audits.malformed_message_report(msglog.spread_input(log))
 
 
 def offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +190,8 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_lag_report(spark: SparkSession, tables_dir: str, lateness_seconds: float = 60.0) -> DataFrame:
-    return audits.arrival_lag_report(msglog.read_log(spark, messages_path(tables_dir)), lateness_seconds)
+    log = msglog.read_log(spark, messages_path(tables_dir)).select(*POSITION_COLUMNS, "timestamp", "value")
+    return audits.arrival_lag_report(msglog.spread_input(log), lateness_seconds)
 
 
 def flow_timestamps(spark: SparkSession, tables_dir: str, delay_seconds: float = 1.0) -> DataFrame:
@@ -216,12 +219,12 @@ def topic_publish(spark: SparkSession, tables_dir: str, target_topic: str = "net
 
 def encode_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every flow row with its binary record (null when a field is null)."""
-    return decode_ops.encode_records(read_table(spark, tables_dir, "flow_records"))
+    return decode_ops.encode_records(msglog.spread_input(read_table(spark, tables_dir, "flow_records")))
 
 
 def encode_decode_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows without nulls, encoded and decoded back; equal to the input as a multiset."""
-    flows = read_table(spark, tables_dir, "flow_records").dropna(how="any")
+    flows = msglog.spread_input(read_table(spark, tables_dir, "flow_records").dropna(how="any"))
     encoded = decode_ops.encode_records(flows).select("value")
     return decode_messages(encoded)
 

@@ -252,3 +252,18 @@ def topic_publish(
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
     writer.parquet(target)
     return out
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer splits.
+
+    Decoding and encoding are CPU-bound per row. A small table stored as one
+    row group scans as one or two splits and would leave most cores idle; a
+    large table already scans as many splits and is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -47,13 +47,35 @@ BOUNDARIES = [
 ]
 
 
-def test_golden_record_encodes(spark):
+@pytest.mark.parametrize("encoder", [wire.encode_flow, wire.encode_flow_expr])
+def test_golden_record_encodes(spark, encoder):
     df = spark.createDataFrame([tuple(GOLDEN[c] for c in FLOW_COLUMNS)], FLOW_SCHEMA)
-    got = df.select(F.lower(F.hex(wire.encode_flow())).alias("h")).first().h
+    got = df.select(F.lower(F.hex(encoder())).alias("h")).first().h
     assert got == GOLDEN_HEX
     assert len(bytes.fromhex(got)) == 153
 
 
+def test_batch_encoder_matches_reference():
+    rng = random.Random(11)
+    rows = []
+    for i in range(500):
+        row = {}
+        for name, kind in wire.FLOW_FIELDS:
+            if kind == "long":
+                row[name] = rng.choice([0, -1, 63, 64, -65, 8192, 2**63 - 1, -(2**63), rng.randint(-(2**63), 2**63 - 1)])
+            else:
+                row[name] = "".join(rng.choice("xé漢 ") for _ in range(rng.randint(0, 30)))
+        if i % 50 == 0:
+            row[rng.choice(FLOW_COLUMNS)] = None
+        rows.append(row)
+    batch = pa.StructArray.from_arrays(
+        [pa.array([r[c] for r in rows], type=pa.int64() if k == "long" else pa.string()) for c, k in wire.FLOW_FIELDS],
+        names=FLOW_COLUMNS,
+    )
+    got = wire.encode_struct_batch(batch).to_pylist()
+    assert got == [encode_record(r) for r in rows]
+
+
 def test_long_boundaries_encode(spark):
     df = spark.createDataFrame([(v,) for v, _ in BOUNDARIES], "n bigint")
     got = [r.h for r in df.select(F.lower(F.hex(F.unhex(wire.long_hex(F.col("n"))))).alias("h")).collect()]
@@ -69,10 +91,11 @@ def test_string_forms(spark):
     assert got[2] == (zigzag_varint(5000) + b"x" * 5000).hex()
 
 
-def test_null_field_gives_null_value(spark):
+@pytest.mark.parametrize("encoder", [wire.encode_flow, wire.encode_flow_expr])
+def test_null_field_gives_null_value(spark, encoder):
     row = dict(GOLDEN, bytes=None)
     df = spark.createDataFrame([tuple(row[c] for c in FLOW_COLUMNS)], FLOW_SCHEMA)
-    assert df.select(wire.encode_flow().alias("v")).first().v is None
+    assert df.select(encoder().alias("v")).first().v is None
 
 
 def _decode_py(values):
