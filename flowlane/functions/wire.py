@@ -29,7 +29,7 @@ from flowlane.schema import FLOW_FIELDS, STRING_COLUMNS
 MAX_VARINT_BYTES = 10
 
 # The decoder runs in Python workers, which may not have this package
-# installed: ship this module's code with the UDF instead of by reference.
+# installed: ship this module's code by value with the UDF.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------- encoding

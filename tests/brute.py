@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pyarrow.parquet as pq
 
 from flowlane.schema import FLOW_COLUMNS
-from tests.wire_reference import decode_record
+from tests.plain_codec import decode_record
 
 TIME_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?Z?$", re.ASCII)
 

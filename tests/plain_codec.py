@@ -1,5 +1,5 @@
 """Plain-Python encoder and decoder of the flow record, used as the brute-force
-reference the Spark codec is compared with."""
+baseline the Spark codec is compared with."""
 
 from __future__ import annotations
 

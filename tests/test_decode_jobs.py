@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from flowlane.plans import jobs
 from flowlane.schema import FLOW_COLUMNS
 from tests import brute
-from tests.wire_reference import decode_record
+from tests.plain_codec import decode_record
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

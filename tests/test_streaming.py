@@ -12,7 +12,7 @@ import pytest
 
 from flowlane.schema import ENVELOPE_SCHEMA, FLOW_COLUMNS
 from flowlane.streaming.ingest import AVAILABLE_NOW, IngestJob, ingest_once, run_ingest
-from tests.wire_reference import encode_record
+from tests.plain_codec import encode_record
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -42,7 +42,7 @@ def messages(n: int, topic: str = "t", partitions: int = 3, start: int = 0, prot
 
 
 def landed_multiset(rows) -> Counter:
-    from tests.wire_reference import decode_record
+    from tests.plain_codec import decode_record
 
     seen, out = set(), Counter()
     for r in rows:

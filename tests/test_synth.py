@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlane.operators import synth
 from flowlane.plans import jobs, load
 from flowlane.schema import FLOW_COLUMNS
-from tests.wire_reference import decode_record
+from tests.plain_codec import decode_record
 
 
 def ranges_df(spark, cidrs):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlane.functions import wire
 from flowlane.schema import FLOW_COLUMNS, FLOW_SCHEMA
-from tests.wire_reference import decode_record, encode_record, zigzag_varint
+from tests.plain_codec import decode_record, encode_record, zigzag_varint
 
 GOLDEN = {
     "event_type": "purge",
@@ -55,7 +55,7 @@ def test_golden_record_encodes(spark, encoder):
     assert len(bytes.fromhex(got)) == 153
 
 
-def test_batch_encoder_matches_reference():
+def test_batch_encoder_matches_plain_codec():
     rng = random.Random(11)
     rows = []
     for i in range(500):
@@ -128,7 +128,7 @@ def test_malformed_values(bad):
     assert all(out[c] is None for c in FLOW_COLUMNS)
 
 
-def test_random_records_match_reference():
+def test_random_records_match_plain_codec():
     rng = random.Random(7)
     rows = []
     for _ in range(300):
