@@ -327,3 +327,32 @@ def _decode_udf(values: pa.Array) -> pa.Array:
 def decode_struct(value: Column) -> Column:
     """Struct Column of the raw decode of a binary record column."""
     return _decode_udf(value)
+
+
+def native_avro_available(spark) -> bool:
+    """Whether Spark's own from_avro can run in this session (spark-avro loaded).
+
+    The functions are listed even without the module; only analysing a real
+    call tells.
+    """
+    try:
+        from pyspark.sql.avro.functions import from_avro
+
+        spark.range(0).select(from_avro(F.lit(b"").cast("binary"), '"long"')).schema
+        return True
+    except Exception:
+        return False
+
+
+def native_decode_struct(value: Column, mode: str = "FAILFAST") -> Column:
+    """Spark's JVM-side from_avro over the record schema (needs spark-avro).
+
+    FAILFAST fails on a record that cannot be read; PERMISSIVE gives null.
+    Strings are not checked for valid UTF-8 by the Avro reader; callers
+    check them with is_valid_utf8 as for the batch decoder.
+    """
+    from pyspark.sql.avro.functions import from_avro
+
+    from flowlane.schema import avro_schema_json
+
+    return from_avro(value, avro_schema_json(), {"mode": mode})

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlane.functions.wire import decode_struct, encode_flow
+from flowlane.functions.wire import decode_struct, encode_flow, native_avro_available, native_decode_struct
 from flowlane.schema import FLOW_COLUMNS, FLOW_FIELDS, STRING_COLUMNS
 
 FAIL = "fail"
@@ -62,15 +62,23 @@ def decode_messages(
     *,
     column: str = "value",
     on_malformed: str = FAIL,
+    native: bool = True,
 ) -> DataFrame:
     """Decode ``column`` into the 17 flow fields, keeping the ``keep`` columns first.
 
+    Where Spark's own Avro module is loaded, the failing mode decodes with
+    the JVM-side from_avro (no Python round trip); otherwise with the
+    Arrow-batched decoder. Both reject a record that cannot be read whole or
+    holds invalid UTF-8, and ignore bytes after a complete record.
+
     With ``on_malformed="fail"`` a malformed payload fails the query (the
     error names its position when topic, partition and offset are present).
     With ``"flag"`` the boolean ``malformed`` column is added instead and
     malformed rows have null fields.
     """
     if on_malformed == FAIL:
+        if native and native_avro_available(df.sparkSession):
+            return _native_decode(df, keep, column)
         return with_decoded(df, column, fail_malformed=True).select(*keep, *FLOW_COLUMNS)
     if on_malformed == FLAG:
         decoded = with_decoded(df, column)
@@ -78,6 +86,21 @@ def decode_messages(
     raise ValueError(f"on_malformed must be 'fail' or 'flag', not {on_malformed!r}")
 
 
+def _native_decode(df: DataFrame, keep: Sequence[str], column: str) -> DataFrame:
+    staged = df.withColumn("_record", native_decode_struct(F.col(column)))
+    utf8_ok = F.lit(True)
+    for name in STRING_COLUMNS:
+        utf8_ok = utf8_ok & F.coalesce(F.is_valid_utf8(F.col("_record")[name]), F.lit(True))
+    staged = staged.withColumn("_utf8_ok", utf8_ok)
+    bad = F.raise_error(F.lit("malformed flow payload: invalid UTF-8"))
+    fields = [
+        F.when(~F.col("_utf8_ok"), bad.cast("string" if kind == "string" else "bigint"))
+        .otherwise(F.col("_record")[name]).alias(name)
+        for name, kind in FLOW_FIELDS
+    ]
+    return staged.select(*keep, *fields)
+
+
 def payload_status(df: DataFrame, column: str = "value") -> DataFrame:
     """Add ``status`` (null_value, malformed, well_formed) and ``trailing`` per row."""
     decoded = with_decoded(df, column)

@@ -162,10 +162,11 @@ def flow_ingest_quarantine(spark: SparkSession, tables_dir: str, topics=ALL_TOPI
 def decode_flow_messages(spark: SparkSession, tables_dir: str, topics=(MAIN_TOPIC,)) -> DataFrame:
     """Decoded flow fields of every message position of the chosen topics."""
     log = msglog.read_log(spark, messages_path(tables_dir)).filter(F.col("topic").isin(list(topics)))
-    log = msglog.spread_input(log.select(*POSITION_COLUMNS, "value"))
-    # Decode map-side, then drop copies of a position: the shuffle carries typed columns.
-    decoded = decode_messages(log.select(*POSITION_COLUMNS, "value"), POSITION_COLUMNS)
-    return msglog.distinct_positions(decoded)
+    # Drop copies first: the one shuffle on the position carries the compact
+    # payload rather than 17 decoded columns, and spreads the decoding over
+    # all shuffle partitions.
+    positions = msglog.distinct_positions(log.select(*POSITION_COLUMNS, "value"))
+    return decode_messages(positions, POSITION_COLUMNS)
 
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:

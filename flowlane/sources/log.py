@@ -28,6 +28,9 @@ FILES = "files"
 # original, so they meet within one micro-batch; the window only bounds state.
 DEFAULT_COPY_WINDOW = "10 minutes"
 
+# Largest per-task offset table broadcast when numbering messages.
+MAX_BROADCAST_BASES = 1_000_000
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for a directory or a single file.
@@ -183,9 +186,15 @@ def number_messages(df: DataFrame, partitions: DataFrame) -> DataFrame:
         ),
     ).select("topic", "slot", "_task", F.coalesce("_base", F.lit(0)).alias("_base"))
     marks = slots.select("topic", "slot", "partition", F.coalesce("mark", F.lit(-1)).alias("_mark"))
-    # bases has one row per (topic, partition, task): far smaller than the rows.
+    # bases has one row per (topic, partition, input task): far fewer than the
+    # rows, but it grows with the task count, so it is broadcast only under a
+    # checked size and joined by shuffle beyond it. marks has one row per
+    # topic partition.
+    bases = bases.cache()
+    if bases.count() <= MAX_BROADCAST_BASES:
+        bases = F.broadcast(bases)
     return (
-        rows.join(F.broadcast(bases), ["topic", "slot", "_task"])
+        rows.join(bases, ["topic", "slot", "_task"])
         .join(F.broadcast(marks), ["topic", "slot"])
         .withColumn("offset", F.col("_mark") + 1 + F.col("_base") + F.col("_rank"))
         .drop("_mid", "_task", "_local", "slot", "slots", "_rank", "_base", "_mark")
