@@ -113,6 +113,20 @@ def payload_status(df: DataFrame, column: str = "value") -> DataFrame:
     return decoded.withColumn("status", status).withColumn("trailing", trailing)
 
 
+def avro_decode(df: DataFrame, column: str = "value", alias: str = "data") -> DataFrame:
+    """Replace the binary ``column`` by the struct ``alias`` of its 17 flow fields.
+
+    Works on tables and streams alike; a malformed record fails the query.
+    """
+    decoded = decode_messages(df.select(column), on_malformed=FAIL, column=column)
+    return decoded.select(F.struct(*FLOW_COLUMNS).alias(alias))
+
+
+def flatten_struct(df: DataFrame, column: str = "data") -> DataFrame:
+    """Promote a struct column's fields to columns, in order, dropping everything else."""
+    return df.select(f"{column}.*")
+
+
 def encode_records(df: DataFrame, column: str = "value") -> DataFrame:
     """Add the binary record of each row's 17 flow columns as ``column``."""
     return df.withColumn(column, encode_flow())

@@ -149,3 +149,52 @@ def test_producer_run_validation_rules(spark):
     assert got == {1: (1, True, True, None), 2: (1, False, False, "topic"), 3: (1, False, False, "topic"),
                    4: (1, False, False, "count"), 5: (1, False, False, "cycles"), 6: (2, True, True, None)}
     assert {r.run_id for r in load.rejected_runs(runs).collect()} == {2, 3, 4, 5}
+
+
+def test_endless_runs_stream_whole_batches(spark, sf0001, scratch):
+    rows = [  # made-up load requests: two endless runs, one with no rows
+        (11, "flowgen-101", "t.endless", 1, 40, 0, 3, None),
+        (12, "flowgen-102", "t.endless", 2, 0, 0, 4, None),
+    ]
+    runs = spark.createDataFrame(
+        rows, "run_id long, client_id string, topic string, shard int, count long, cycles long, draw_key long, x string"
+    ).drop("x").withColumn("requested_at", F.current_timestamp())
+    sent_dir = f"{scratch}/sent"
+
+    def keep(cycle, sent):
+        sent.select(*load.LOAD_COLUMNS).write.mode("append").parquet(sent_dir)
+
+    q = load.start_load_stream(spark, runs, jobs.read_table(spark, sf0001, "address_ranges"),
+                               jobs.read_table(spark, sf0001, "value_domains"), f"{scratch}/log",
+                               f"{scratch}/ckpt", on_cycle=keep)
+    try:
+        while (q.lastProgress or {}).get("batchId", -1) < 2:
+            q.awaitTermination(0.5)
+    finally:
+        q.stop()
+    sent = spark.read.parquet(sent_dir).filter("cycle <= 3").cache()
+    assert sent.count() == 3 * 40
+    assert sent.groupBy("seq").agg(F.countDistinct("value").alias("v"), F.count("*").alias("n")) \
+        .filter("v != 1 or n != 3").count() == 0
+    assert sent.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
+
+
+def test_load_pipeline_encodes_once_and_replays(spark, sf0001, scratch):
+    from flowlane.plans.pipelines import load_pipeline
+
+    sent = load_pipeline(spark, jobs.read_table(spark, sf0001, "address_ranges"),
+                         jobs.read_table(spark, sf0001, "value_domains"), f"{scratch}/log", "t.load",
+                         shards=2, count=50, cycles=3, draw_key=9).cache()
+    assert sent.count() == 300
+    assert sent.groupBy("shard", "seq").agg(F.countDistinct("value").alias("v")).filter("v != 1").count() == 0
+    assert spark.read.parquet(f"{scratch}/log").count() == 300
+
+
+def test_decode_to_struct_then_flatten(spark):
+    from flowlane.operators.decode import avro_decode, flatten_struct
+    from tests.plain_codec import encode_record
+    from tests.test_wire import GOLDEN
+
+    df = spark.createDataFrame([(encode_record(GOLDEN),)], "value binary")
+    row = flatten_struct(avro_decode(df)).first().asDict()
+    assert row == GOLDEN
