@@ -211,6 +211,7 @@ def topic_publish(
     target_format: str = FILES,
     options: Mapping[str, str] | None = None,
     rows_per_file: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Append binary values to a topic as keyless messages.
 
@@ -220,8 +221,10 @@ def topic_publish(
     file log, rows get a partition in 0..partitions-1 (or the partitions the
     topic already has in ``existing``), offsets above each partition's
     highest, key null, timestamp the publish time and timestampType 0. The
-    rows are appended to ``target`` and returned as read back from the files
-    just written. Existing files are never rewritten.
+    rows are appended to ``target`` and returned. Existing files are never
+    rewritten. Numbering reads ``values`` twice, so by default it is
+    checkpointed first; pass ``materialize=False`` for an input that
+    recomputes identically (a table scan), saving one full write.
     """
     if topic is not None:
         values = values.withColumn("topic", F.lit(topic))
@@ -244,7 +247,7 @@ def topic_publish(
     parts = new_parts if marks is None else marks.unionByName(new_parts)
     # Materialize what is sent once: numbering reads it twice, and the rows
     # returned must be exactly the rows written.
-    numbered = number_messages(values.checkpoint(), parts)
+    numbered = number_messages(values.checkpoint() if materialize else values, parts)
     sent_at = datetime.now(timezone.utc)
     out = numbered.select(
         F.lit(None).cast("binary").alias("key"),
@@ -255,7 +258,7 @@ def topic_publish(
         F.lit(sent_at).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
         *[c for c in numbered.columns if c not in ENVELOPE_COLUMNS],
-    ).checkpoint()
+    )
     writer = out.select(*ENVELOPE_COLUMNS).write.mode("append").option("compression", "zstd")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
