@@ -110,3 +110,24 @@ def flow_scope_tagging(flows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each flow with the position and scope of the ranges holding ip_src and ip_dst."""
     tagged = tag_addresses(flows, ranges, {"ip_src": "src", "ip_dst": "dst"})
     return tagged.select(*FLOW_COLUMNS, "src_position", "src_scope", "dst_position", "dst_scope")
+
+
+def exporter_top_talkers(flows: DataFrame, k: int = 5) -> DataFrame:
+    """Per exporting device, its ``k`` destinations with the most bytes.
+
+    Traffic is first summed per (exporter, destination), a partial
+    aggregation that folds a hot exporter's rows inside each map task; only
+    those sums are ranked, so no task ever holds an exporter's raw rows.
+    Ties on bytes go to the lower destination text; null destinations are
+    ranked like any other value and null byte sums come last.
+    """
+    from pyspark.sql import Window
+
+    per_dst = flows.groupBy("peer_ip_src", "ip_dst").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes")
+    )
+    w = Window.partitionBy("peer_ip_src").orderBy(F.col("bytes").desc_nulls_last(), F.col("ip_dst").asc_nulls_last())
+    ranked = per_dst.withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= k).select(
+        "peer_ip_src", F.col("rank").cast("int").alias("rank"), "ip_dst", "rows", "bytes"
+    )

@@ -331,3 +331,8 @@ def load_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The new log holds only the messages just published.
     job = ingest_job(spark, f"{run}/log", "load_then_ingest", tuple(topics))
     return ingest_once(spark, job)
+
+
+def exporter_top_talkers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Top ``k`` destinations by bytes for every exporting device."""
+    return flow_reports.exporter_top_talkers(read_table(spark, tables_dir, "flow_records"), k)

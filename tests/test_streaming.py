@@ -183,3 +183,28 @@ def test_quarantine_sets_malformed_aside(spark, scratch):
     run_ingest(spark, j)
     assert sorted((r.partition, r.offset) for r in spark.read.table(j.quarantine_table).collect()) == [(1, 77), (2, 78)]
     assert Counter(tuple(r) for r in spark.read.table(j.table).collect()) == landed_multiset(rows[:20])
+
+
+def test_topic_scan_stream_equals_batch(spark, sf0001, scratch):
+    from flowlane.plans.jobs import messages_path
+    from flowlane.sources import log as msglog
+
+    stream = msglog.topic_scan(spark, messages_path(sf0001), "netflow.raw", stream=True)
+    q = (stream.writeStream.format("parquet").option("path", f"{scratch}/scan")
+         .option("checkpointLocation", f"{scratch}/scan_ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/scan")
+    batch = msglog.topic_scan(spark, messages_path(sf0001), "netflow.raw")
+    assert streamed.columns == batch.columns
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_kafka_options_pass_through():
+    from flowlane.sources.log import kafka_options
+
+    opts = kafka_options("b1:9098,b2:9098", ["a", "b"], starting="latest", max_records=5_000_000,
+                         extra={"kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": "OAUTHBEARER"})
+    assert opts == {
+        "kafka.bootstrap.servers": "b1:9098,b2:9098", "subscribe": "a,b", "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "5000000", "kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": "OAUTHBEARER",
+    }
