@@ -196,7 +196,7 @@ def test_topic_scan_stream_equals_batch(spark, sf0001, scratch):
     streamed = spark.read.parquet(f"{scratch}/scan")
     batch = msglog.topic_scan(spark, messages_path(sf0001), "netflow.raw")
     assert streamed.columns == batch.columns
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
 
 
 def test_kafka_options_pass_through():
