@@ -31,3 +31,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Spark's own file listing."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return False
+        raise
+    return True

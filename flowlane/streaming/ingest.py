@@ -38,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlane.operators.decode import FAIL, FLAG, decode_messages
 from flowlane.schema import FLOW_COLUMNS
+from flowlane.session import path_exists
 from flowlane.sources import log as msglog
 from flowlane.sources import tables
 
@@ -75,14 +76,8 @@ class IngestJob:
     dedupe_positions: bool | None = None
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
-    return _hadoop_path_exists(spark, f"{checkpoint.rstrip('/')}/commits")
+    return path_exists(spark, f"{checkpoint.rstrip('/')}/flows/commits")
 
 
 def start_marks(spark: SparkSession, job: IngestJob) -> DataFrame:
@@ -93,7 +88,7 @@ def start_marks(spark: SparkSession, job: IngestJob) -> DataFrame:
     follows its checkpoint rather than the log's current end.
     """
     path = f"{job.checkpoint.rstrip('/')}/start_marks"
-    if not _hadoop_path_exists(spark, path):
+    if not path_exists(spark, path):
         if _has_commits(spark, job.checkpoint):
             raise RuntimeError(f"checkpoint {job.checkpoint} has progress but no start marks")
         log = msglog.read_log(spark, job.source)
