@@ -10,8 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlane.operators import synth
 from flowlane.plans import load
-from flowlane.schema import FLOW_COLUMNS
-from flowlane.sources import log as msglog
 from flowlane.streaming.ingest import IngestJob, start_ingest
 
 
@@ -69,9 +67,3 @@ def load_pipeline(
     sent = load.send(replayed, log_path, existing, partitions)
     return sent.select("shard", "client_id", "cycle", "seq", "topic", "partition", "offset", "key", "value")
 
-
-def landed_flows(table: str, spark: SparkSession) -> DataFrame:
-    return spark.read.table(table).select(*FLOW_COLUMNS)
-
-
-__all__ = ["configure_catalog", "ingest_pipeline", "load_pipeline", "landed_flows", "msglog"]

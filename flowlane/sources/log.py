@@ -59,11 +59,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per message position of a batch log; exact copies collapse.
 
-    Hash-partitioned on the full position, so a busy partition of a topic
-    still spreads over all tasks; the partial aggregate drops copies before
-    the shuffle.
+    Rows at one position of a log are exact copies, and every column the
+    callers carry (payload, broker time, or values derived from them) is the
+    same for all copies, so one row per position is a plain distinct. That
+    is a hash aggregation; keeping an arbitrary row per position key
+    instead (dropDuplicates) would carry the binary payload through first(),
+    which Spark can only aggregate by sorting every row. The shuffle hashes
+    the whole row, which spreads a busy topic partition over all tasks, and
+    the partial aggregate drops copies before the shuffle.
     """
-    return df.dropDuplicates(POSITION_COLUMNS)
+    return df.distinct()
 
 
 def kafka_options(
