@@ -319,11 +319,16 @@ def decode_batch(values: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, names=names)
 
 
-@F.arrow_udf(DECODED_RAW_SCHEMA)
-def _decode_udf(values: pa.Array) -> pa.Array:
+def _decode_values(values: pa.Array) -> pa.Array:
     return decode_batch(values)
 
 
+# The decoder is a pure function, but declared non-deterministic so the
+# optimizer never copies it: a filter on a decoded field would otherwise be
+# pushed below the projection and run the decoder a second time.
+_decode_udf = F.arrow_udf(_decode_values, DECODED_RAW_SCHEMA).asNondeterministic()
+
+
 def decode_struct(value: Column) -> Column:
     """Struct Column of the raw decode of a binary record column."""
     return _decode_udf(value)
