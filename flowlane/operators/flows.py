@@ -112,22 +112,32 @@ def flow_scope_tagging(flows: DataFrame, ranges: DataFrame) -> DataFrame:
     return tagged.select(*FLOW_COLUMNS, "src_position", "src_scope", "dst_position", "dst_scope")
 
 
+# Sub-groups an exporter's destinations are ranked in before the final ranking.
+TOP_K_SALTS = 64
+
+
 def exporter_top_talkers(flows: DataFrame, k: int = 5) -> DataFrame:
     """Per exporting device, its ``k`` destinations with the most bytes.
 
     Traffic is first summed per (exporter, destination), a partial
-    aggregation that folds a hot exporter's rows inside each map task; only
-    those sums are ranked, so no task ever holds an exporter's raw rows.
-    Ties on bytes go to the lower destination text; null destinations are
-    ranked like any other value and null byte sums come last.
+    aggregation that folds a hot exporter's rows inside each map task. The
+    sums are ranked in two steps: within sub-groups of an exporter's
+    destinations (hash of the destination modulo TOP_K_SALTS), keeping ``k``
+    each, then across the survivors, so no task ever sorts all destinations
+    of one exporter. Ties on bytes go to the lower destination text; null
+    destinations are ranked like any other value and null byte sums come last.
     """
     from pyspark.sql import Window
 
     per_dst = flows.groupBy("peer_ip_src", "ip_dst").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes")
     )
-    w = Window.partitionBy("peer_ip_src").orderBy(F.col("bytes").desc_nulls_last(), F.col("ip_dst").asc_nulls_last())
-    ranked = per_dst.withColumn("rank", F.row_number().over(w))
+    order = [F.col("bytes").desc_nulls_last(), F.col("ip_dst").asc_nulls_last()]
+    salted = per_dst.withColumn("_salt", F.pmod(F.xxhash64("ip_dst"), F.lit(TOP_K_SALTS)))
+    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy("peer_ip_src", "_salt").orderBy(*order)))
+    ranked = local.filter(F.col("_r") <= k).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("peer_ip_src").orderBy(*order))
+    )
     return ranked.filter(F.col("rank") <= k).select(
         "peer_ip_src", F.col("rank").cast("int").alias("rank"), "ip_dst", "rows", "bytes"
     )
