@@ -180,11 +180,20 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
         bad = None
     if job.partition_by and job.distribution == "clustered":
         flows = flows.repartition(*job.partition_by)
+    writers_key = "spark.sql.maxConcurrentOutputFileWriters"
+    previous = spark.conf.get(writers_key, None)
     if job.partition_by and job.distribution == "none":
-        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(FANOUT_WRITERS))
-    queries.append(
-        _sink(spark, flows, job, job.table, job.location, f"{job.checkpoint.rstrip('/')}/flows", job.partition_by)
-    )
+        spark.conf.set(writers_key, str(FANOUT_WRITERS))
+    try:
+        queries.append(
+            _sink(spark, flows, job, job.table, job.location, f"{job.checkpoint.rstrip('/')}/flows", job.partition_by)
+        )
+    finally:
+        # A stream keeps the settings it started with; the caller's session gets its own back.
+        if previous is None:
+            spark.conf.unset(writers_key)
+        else:
+            spark.conf.set(writers_key, previous)
     if bad is not None:
         if not job.quarantine_table or not job.quarantine_location:
             raise ValueError("quarantine needs quarantine_table and quarantine_location")
