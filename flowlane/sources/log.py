@@ -32,15 +32,17 @@ DEFAULT_COPY_WINDOW = "10 minutes"
 MAX_BROADCAST_BASES = 1_000_000
 
 
-def stream_path(path: str) -> str:
-    """A path the file stream source accepts for a directory or a single file.
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for a log folder or a single file.
 
-    The file stream source lists a directory or a glob. Bracketing the last
-    character makes a glob that matches exactly the given path, so a single
-    Parquet file can be followed like a directory.
+    The file stream source follows a folder (partition folders included) or
+    a glob. A single file is turned into a glob matching exactly itself by
+    bracketing its last character.
     """
     p = path.rstrip("/")
-    if p and p[-1] not in "*?[]{}\\":
+    files = spark.read.format("binaryFile").load(p).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(p.split(":", 1)[-1])
+    if single and p[-1] not in "*?[]{}\\":
         p = f"{p[:-1]}[{p[-1]}]"
     return p
 
@@ -52,8 +54,8 @@ def _topic_filter(topics: str | Iterable[str]) -> Column:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a file log with the envelope schema."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    """Batch read of a file log with the envelope schema, flat or in topic/partition folders."""
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def topic_scan(
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.parquet(stream_path(source)).filter(_topic_filter(topics))
+    df = reader.parquet(stream_path(spark, source)).select(*ENVELOPE_COLUMNS).filter(_topic_filter(topics))
     if dedupe:
         df = stream_distinct_positions(df, copy_window)
     return df
@@ -264,10 +266,7 @@ def topic_publish(
         F.lit(0).alias("timestampType"),
         *[c for c in numbered.columns if c not in ENVELOPE_COLUMNS],
     )
-    writer = out.select(*ENVELOPE_COLUMNS).write.mode("append").option("compression", "zstd")
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", int(rows_per_file))
-    writer.parquet(target)
+    write_log(out, target, rows_per_file)
     return out
 
 
@@ -284,3 +283,15 @@ def spread_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def write_log(messages: DataFrame, path: str, rows_per_file: int | None = None) -> None:
+    """Append messages to a file log in topic=/partition= folders, zstd Parquet.
+
+    Folders per topic partition, as a broker keeps its logs, let a reader
+    of one topic skip every other topic's files.
+    """
+    writer = messages.select(*ENVELOPE_COLUMNS).write.mode("append").option("compression", "zstd")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", int(rows_per_file))
+    writer.partitionBy("topic", "partition").parquet(path)
