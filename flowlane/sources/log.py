@@ -28,6 +28,9 @@ FILES = "files"
 # original, so they meet within one micro-batch; the window only bounds state.
 DEFAULT_COPY_WINDOW = "10 minutes"
 
+# Open files per write task when appending to a log in topic/partition folders.
+LOG_WRITERS_PER_TASK = 128
+
 # Largest per-task offset table broadcast when numbering messages.
 MAX_BROADCAST_BASES = 1_000_000
 
@@ -291,7 +294,19 @@ def write_log(messages: DataFrame, path: str, rows_per_file: int | None = None)
     Folders per topic partition, as a broker keeps its logs, let a reader
     of one topic skip every other topic's files.
     """
+    spark = messages.sparkSession
     writer = messages.select(*ENVELOPE_COLUMNS).write.mode("append").option("compression", "zstd")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
-    writer.partitionBy("topic", "partition").parquet(path)
+    # A task holds rows of every partition of a topic (round-robin); give each
+    # folder its own open file instead of sorting the task's rows by folder.
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(LOG_WRITERS_PER_TASK))
+    try:
+        writer.partitionBy("topic", "partition").parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
