@@ -44,7 +44,8 @@ def writer_options(fmt: str, codec: str = DEFAULT_CODEC) -> dict[str, str]:
     """
     if fmt == PARQUET:
         return {"compression": codec}
-    return {"compression": "snappy" if codec == DEFAULT_CODEC else codec}
+    # Spark's Avro writer names the zstd codec "zstandard".
+    return {"compression": "zstandard" if codec == DEFAULT_CODEC else codec}
 
 
 def create_database(spark: SparkSession, name: str) -> None:

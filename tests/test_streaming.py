@@ -172,6 +172,8 @@ def test_avro_data_files(spark, scratch):
     assert got == landed_multiset(rows)
     data = [f for f in os.listdir(f"{scratch}/table") if not f.startswith((".", "_"))]
     assert data and all(f.endswith(".avro") for f in data)
+    with open(os.path.join(f"{scratch}/table", data[0]), "rb") as fh:
+        assert b"zstandard" in fh.read(2048)  # the container header names its codec
     assert spark.read.table(j.table).columns == FLOW_COLUMNS
 
 
