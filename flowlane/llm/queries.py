@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.llm import bpe, exact_dedup, host_reputation, sharding, toxicity, warc
+from flowlane.llm import bpe, decontamination, exact_dedup, host_reputation, ngram_join, personal_data, quality, sharding, toxicity, warc
 from flowlane.llm.staging import is_held_out, read_table
 from flowlane.session import run_folder
 
@@ -42,6 +42,37 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "offending")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark question, with the question and how much of it was found."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of near copies: 4-word shingles, similarity of 0.85 or more."""
+    return ngram_join.near_copies(read_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and digest of the pattern matches, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs), keep=["doc_id"])
+    written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    plain = F.filter("spans", lambda s: s["pattern"])
+    counts = {f"n_{k}": F.size(F.filter(plain, lambda s: s["kind"] == k)).cast("long") for k in personal_data.KINDS}
+    return found.select("row.doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(written(plain), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality, and whether to keep it; a quarter of the labels stays unseen.
+
+    Sources count as sites and their languages as sections.
+    """
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~is_held_out("doc_id")).select("doc_id", F.col("quality").alias("good"))
+    scored = quality.score(docs, labels, quality.train(docs, labels), site="source", section="lang")
+    return scored.withColumns({"keep": F.col("score") >= 0.5, "held_out": is_held_out("doc_id")})
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by rules, else by its host's share of bad documents.
 

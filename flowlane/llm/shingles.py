@@ -39,6 +39,10 @@ class Shingler:
 
     def sets(self, texts: Iterator[bytes]) -> Iterator[np.ndarray]:
         """For each UTF-8 text its sorted distinct shingles."""
+        return map(np.unique, self.runs(texts))
+
+    def runs(self, texts: Iterator[bytes]) -> Iterator[np.ndarray]:
+        """For each UTF-8 text the hashes of its runs of ``n`` words, in order."""
         chunk, size = [], 0
         for text in texts:
             if chunk and size + len(text) > CHUNK_BYTES:
@@ -66,7 +70,7 @@ class Shingler:
         runs = mixed(runs)
         for first, last in zip(bounds[:-1], bounds[1:]):
             if last - first >= self.n:
-                yield np.unique(runs[first : last - self.n + 1])
+                yield runs[first : last - self.n + 1]
             elif last > first:
                 whole = np.array([last - first], np.uint64)
                 for i in range(first, last):
