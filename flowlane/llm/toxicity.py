@@ -17,9 +17,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -29,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
+from flowlane.llm.staging import materialize
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Tokens that a worker remembers as telling or not.
@@ -90,37 +91,31 @@ class ToxicityModel:
         return -math.expm1(-clean - plain * float(np.logaddexp(0.0, self.bias))) + 0.0
 
 
-def _telling_features(bags: list[list[set[str]]], y: np.ndarray, least_z: float) -> dict[str, int]:
-    """Features whose documents are toxic clearly more often than all documents are."""
-    split = cache(features)
-    own = [{f for w in set().union(*bag) for f in split(w)} for bag in bags]
-    toxic = Counter(chain.from_iterable(o for o, label in zip(own, y) if label))
-    total = Counter(f for f in chain.from_iterable(own) if f in toxic)
-    rate = y.mean()
-    z = lambda f: (toxic[f] - total[f] * rate) / math.sqrt(total[f] * rate * (1 - rate))
-    return {f: i for i, f in enumerate(sorted(f for f in toxic if toxic[f] > 2 and z(f) > least_z))}
+def document_features(text: str | None) -> set[str]:
+    return set(chain.from_iterable(map(features, WORD.findall((text or "").lower()))))
+
+
+def telling_features(counts: Iterable[tuple[str, int, int]], toxic: int, documents: int, least_z: float = 5.0) -> dict[str, int]:
+    """Numbered features whose documents are toxic clearly more often than all are; counts: (feature, toxic documents, documents)."""
+    rate = toxic / documents
+    clear = lambda t, n: t > 2 and (t - n * rate) > least_z * math.sqrt(n * rate * (1 - rate))
+    return {f: i for i, f in enumerate(sorted(f for f, t, n in counts if clear(t, n)))}
 
 
-def fit(texts: list[str], labels: list[int], least_z: float = 5.0, steps: int = 300, ridge: float = 2e-5) -> ToxicityModel:
+def telling_sentences(text: str | None, ids: dict[str, int]) -> tuple[int, list[list[int]]]:
+    """How many sentences have none of the features, and the features of the others."""
+    found = [[ids[f] for w in set(WORD.findall(s)) for f in features(w) if f in ids] for s in SENTENCE.findall((text or "").lower())]
+    told = [own for own in found if own]
+    return len(found) - len(told), told
+
+
+def fit_weights(ids: dict[str, int], labels: list[int], sentences: list[tuple[int, list[list[int]]]], steps: int = 300, ridge: float = 2e-5) -> ToxicityModel:
     """Fit the weights by gradient steps (Adam) on the documents' log-likelihood under noisy-or."""
-    y = np.array(labels, float)
-    if not 0 < y.sum() < len(y):
-        return ToxicityModel(20.0 if y.sum() else -20.0, {})
-    bags = [[set(WORD.findall(s)) for s in SENTENCE.findall(t.lower())] for t in texts]
-    ids = _telling_features(bags, y, least_z)
-    telling = cache(lambda w: [ids[f] for f in features(w) if f in ids])
-    document, entry_sentence, entry_feature = [], [], []
-    plain = np.zeros(len(y))  # sentences without any of the features
-    for d, bag in enumerate(bags):
-        for words in bag:
-            own = list(chain.from_iterable(map(telling, words)))
-            if own:
-                entry_sentence += [len(document)] * len(own)
-                entry_feature += own
-                document.append(d)
-            else:
-                plain[d] += 1
-    document, entry_sentence, entry_feature = (np.array(x, int) for x in (document, entry_sentence, entry_feature))
+    y, plain = np.array(labels, float), np.array([n for n, _ in sentences], float)
+    told = [(d, own) for d, (_, of_document) in enumerate(sentences) for own in of_document]
+    document = np.array([d for d, _ in told], int)
+    entry_feature = np.array([f for _, own in told for f in own], int)
+    entry_sentence = np.repeat(np.arange(len(told)), [len(own) for _, own in told])
 
     weights = np.append(np.zeros(len(ids)), -5.0)  # the last is the bias
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
@@ -141,17 +136,41 @@ def fit(texts: list[str], labels: list[int], least_z: float = 5.0, steps: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit on at most ``max_labelled`` labelled documents, chosen by the hash of their ids."""
+    """Fit on at most ``max_labelled`` labelled documents, chosen by the hash of their ids.
+
+    Tasks count the features and cut the sentences; only what tells something about toxicity comes to the driver.
+    """
     chosen = (
         labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-        .groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label"))
+        .groupBy(F.col(key).alias("key")).agg((F.max(label) > 0).cast("int").alias("label"))
         .orderBy(F.xxhash64("key"), "key").limit(max_labelled)
     )
-    rows = (
-        docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "key").select("key", "text", "label").toArrow()
-    ).sort_by([("key", "ascending"), ("text", "ascending")])
-    return fit(rows["text"].to_pylist(), [int(x > 0) for x in rows["label"].to_pylist()])
+    sample = materialize(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(F.broadcast(chosen), "key").select("key", "label", "text"), "labelled")
+    documents, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < documents:
+        return ToxicityModel(20.0 if toxic else -20.0, {})
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_toxic, in_all = Counter(), Counter()
+        for batch in batches:
+            for is_toxic, value in zip(batch.column(1).to_pylist(), batch.column(2)):
+                own = document_features(value.as_py())
+                in_all.update(own)
+                if is_toxic:
+                    in_toxic.update(own)
+        yield pa.RecordBatch.from_arrays([pa.array(in_all, pa.string()), pa.array([in_toxic[f] for f in in_all], pa.int64()), pa.array(in_all.values(), pa.int64())], ["feature", "toxic", "n"])
+
+    counts = sample.mapInArrow(counted, "feature string, toxic long, n long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    ids = telling_features(map(tuple, counts.where(F.col("toxic") > F.lit(toxic / documents) * F.col("n")).where("toxic > 2").toLocalIterator()), toxic, documents)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [telling_sentences(v.as_py(), ids) for v in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([n for n, _ in found], pa.int64()), pa.array([t for _, t in found], pa.list_(pa.list_(pa.int32())))], ["key", "label", "plain", "told"])
+
+    kind = sample.schema["key"].dataType.simpleString()
+    rows = sorted(map(tuple, sample.mapInArrow(cut, f"key {kind}, label int, plain long, told array<array<int>>").collect()))
+    return fit_weights(ids, [r[1] for r in rows], [(r[2], r[3]) for r in rows])
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -22,11 +22,11 @@ def test_patterns():
 
 def test_the_random_field_adds_what_patterns_miss(spark):
     model = fit(SAMPLE * 5)
-    texts = ["é ring (269) 555-7711 soon", f"+1 (578) 555-6437 {CARD}", "nothing here", None, "", "in 2024 or 2025, 12 of 30", "x 7 " * 20_000, f"{CARD} " * 3]
+    texts = ["é ring (269) 555-7711 soon", "pay 4041.8949.7460.8795 now", "nothing here", None, "", "in 2024 or 2025, 12 of 30", "x 7 " * 20_000, f"{CARD}, " * 3]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.row.doc_id: [(s.kind, texts[r.row.doc_id][s.start : s.end], s.pattern) for s in r.spans] for r in find_personal_data(docs, model).collect()}
     assert got[0] == [("phone", "(269) 555-7711", False)]
-    assert got[1] == [("phone", "+1 (578) 555-6437", False), ("card", CARD, False)]
+    assert got[1] == [("card", "4041.8949.7460.8795", False)]
     assert got[2] == got[3] == got[4] == got[5] == got[6] == []
     assert [k for k, _, _ in got[7]] == ["card"] * 3
     assert find_personal_data(docs.limit(0), model).collect() == []

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from flowlane.llm.toxicity import fit, score, train
+from flowlane.llm.toxicity import score, train
 
 CLEAN = "river stone cloud walks sings green paper over under light quiet table window garden bread".split()
 RUDE = ("grobble", "snarfed", "snarfing")
@@ -20,9 +20,9 @@ def made_up_rows(n=600, seed=5):
     return rows
 
 
-def test_held_out_documents_and_offending_sentences():
+def test_held_out_documents_and_offending_sentences(spark):
     rows = made_up_rows()
-    model = fit([t for _, t, _ in rows[:400]], [y for *_, y in rows[:400]])
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, x int"), spark.createDataFrame([(i, y) for i, _, y in rows[:400]], "doc_id long, toxic int"))
     for _, text, toxic in rows[400:]:
         p, offending = model.score(text)
         assert 0 <= p <= 1 and (p >= 0.3) == toxic
@@ -40,5 +40,7 @@ def test_odd_rows_and_columns(spark):
     assert score(docs.limit(0), model).collect() == []
 
 
-def test_labels_of_one_kind_give_a_constant_model():
-    assert fit(["a b"], [0]).score("a b")[0] < 0.01 and fit([], []).weights == {}
+def test_labels_of_one_kind_give_a_constant_model(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    assert train(docs, labels).score("a b")[0] < 0.01 and train(docs, labels.limit(0)).weights == {}
