@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlane.llm.staging import small_batches
+
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
-ROWS_AT_ONCE = 500
+REMEMBERED_WORDS = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -124,16 +125,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", keep:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _worker_codec(shared.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                values, ends, decoded = array("i"), [0], []
-                for value in part.column(1):
-                    values.extend(codec.encode(value.as_py() or ""))
-                    decoded.append(codec.decode(values[ends[-1]:]))
-                    ends.append(len(values))
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32) if values else [], pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(decoded, pa.string())], ["row", "token_ids", "decoded"])
+        for batch in small_batches(batches, 500):
+            values, ends, decoded = array("i"), [0], []
+            for value in batch.column(1):
+                values.extend(codec.encode(value.as_py() or ""))
+                decoded.append(codec.decode(values[ends[-1]:]))
+                ends.append(len(values))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32) if values else [], pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(decoded, pa.string())], ["row", "token_ids", "decoded"])
 
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text).cast("string").alias("text"))
     schema = T.StructType([rows.schema["row"], T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])

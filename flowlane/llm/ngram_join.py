@@ -5,9 +5,10 @@ Two texts are linked when their sets of n-grams have a similarity of at least
 
 1. Equal sets share an id made from their content, so exact copies, however
    many, are one node from here on.
-2. All sets are put in one global order of n-grams: those that many documents
-   share come last, the rest by their hash. Two linked sets must then share an
-   n-gram among the first ``size - required + 1`` of each.
+2. All n-grams have one global order: a part chosen by hash comes first, the
+   rarest of it ahead, counted over all documents. Two linked sets must share an
+   n-gram among the first ``size - required + 1`` of each. Most documents have
+   that many n-grams of their own and are done here.
 3. Sets that share such an n-gram, directly or over others, form a candidate
    group. Only these few documents are read again.
 4. Within a group, sets are stored in prefix trees, one for each component
@@ -31,18 +32,14 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlane.llm.components import connected_components
 from flowlane.llm.shingles import Shingler
-from flowlane.llm.staging import materialize
+from flowlane.llm.staging import materialize, small_batches
 
-#: An n-gram in more documents than this comes late in the order ...
-COMMON_FROM = 32
-#: ... as long as there are no more such n-grams than every task can hold (16 MB); else the bar is raised.
-MOST_COMMON = 2_000_000
 #: Candidate documents up to this many are sent to all tasks (32 bytes each), beyond it they are joined by a shuffle.
 SMALL_TABLE_ROWS = 1_000_000
 #: N-grams that one task holds at once.
@@ -163,48 +160,39 @@ def _set_sizes(n: int):
 
     def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(n)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [(len(s), set_id(s) if len(s) else None) for s in shingler.sets(_texts(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([c for c, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())], ["key", "n_shingles", "set_id"])
 
     return sizes
 
 
-def _early_ngrams(n: int, percent: int):
-    """All n-grams whose hash is low enough to come early in some set. Order among the rest doesn't matter."""
-    limit = np.uint64(min(1.0, 2 * (100 - percent) / 100) * (2**64 - 2**11))
-
-    def early(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(n)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([_longs([s[: np.searchsorted(s, limit)] for s in shingler.sets(_texts(batch.column(0)))])], ["ngram"])
-
-    return early
+def _first_ngrams(n: int, percent: int):
+    """(n-gram, set, slack) for the part of each set that comes first in the global order.
 
+    That part holds the n-grams with a low hash, or more if these are fewer than
+    the first ``size - required + 1``; slack says by how many they are more.
+    """
+    limit = np.uint64(min(1.0, 2 * (100 - percent) / 100) * (2**64 - 2**11))
 
-def _prefixes(n: int, percent: int, common):
-    """(n-gram, set) for the first n-grams of every set in the global order."""
-
-    def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, late, seen = Shingler(n), common.value, set()
-        for batch in batches:
-            ngrams, ids = [], []
+    def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, seen = Shingler(n), set()
+        for batch in small_batches(batches):
+            ngrams, ids, slack = [], [], []
             for s in shingler.sets(_texts(batch.column(0))):
                 key = set_id(s) if len(s) else None
                 if key is None or key in seen:
                     continue
-                if len(seen) < 1_000_000:
+                if len(seen) < 200_000:
                     seen.add(key)  # spares work for copies in one task; those of other tasks do no harm
-                length = len(s) - required_of_one(len(s), percent) + 1
-                if len(late):
-                    is_late = late[np.minimum(np.searchsorted(late, s), len(late) - 1)] == s
-                    s = np.concatenate([s[~is_late][:length], s[is_late]])
-                ngrams.append(s[:length])
+                needed = len(s) - required_of_one(len(s), percent) + 1
+                ngrams.append(s[: max(needed, int(np.searchsorted(s, limit)))])
                 ids.append(np.full(len(ngrams[-1]), key, np.int64))
+                slack.append(np.full(len(ngrams[-1]), len(ngrams[-1]) - needed, np.int32))
             if ngrams:
-                yield pa.RecordBatch.from_arrays([_longs(ngrams), pa.array(np.concatenate(ids))], ["ngram", "set_id"])
+                yield pa.RecordBatch.from_arrays([_longs(ngrams), pa.array(np.concatenate(ids)), pa.array(np.concatenate(slack))], ["ngram", "set_id", "slack"])
 
-    return prefixes
+    return first
 
 
 def required_of_one(size: int, percent: int) -> int:
@@ -228,7 +216,7 @@ def _shared_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ngram, first = n[-1], of[-1]
         linked = s != of
         new = set(zip(s[linked].tolist(), of[linked].tolist())) - known
-        known = known | new if len(known) < 500_000 else new
+        known = known | new if len(known) < 100_000 else new
         if new:
             a, b = zip(*new)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -239,7 +227,7 @@ def _join_blocks(n: int, percent: int):
 
     def rows(batches: Iterable[pa.RecordBatch]):
         shingler = Shingler(n)
-        for batch in batches:
+        for batch in small_batches(batches):
             groups = zip(*(batch.column(c).to_pylist() for c in ("candidates", "first", "second")))
             yield from zip(groups, batch.column("set_id").to_pylist(), shingler.sets(_texts(batch.column("text"))))
 
@@ -264,31 +252,23 @@ def _join_blocks(n: int, percent: int):
 # -- the join --------------------------------------------------------------------
 
 
-def _common_ngrams(texts: DataFrame, n: int, percent: int) -> np.ndarray:
-    """Sorted n-grams that many documents share, counted over all documents."""
-    counted = texts.mapInArrow(_early_ngrams(n, percent), "ngram long").groupBy("ngram").count().where(F.col("count") > COMMON_FROM)
-    counted = materialize(counted, "common-ngrams")
-    bar, held = COMMON_FROM, 0
-    by_size = counted.groupBy(F.floor(F.log2("count")).cast("int").alias("power")).agg(F.count("*").alias("n"), F.min("count").alias("least"))
-    for power in sorted(by_size.collect(), reverse=True):  # at most 64 rows
-        held += power["n"]
-        if held > MOST_COMMON:
-            bar = 2 ** (power["power"] + 1) - 1
-            break
-    found = counted.where(F.col("count") > bar).select("ngram").toArrow()["ngram"].to_numpy()
-    return np.sort(found.astype(np.int64).view(np.uint64))
+def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(n-gram, set) for the n-grams by which a set can meet a similar one."""
+    of_ngram, of_set = Window.partitionBy("ngram"), Window.partitionBy("set_id")
+    shared = texts.mapInArrow(_first_ngrams(n, percent), "ngram long, set_id long, slack int").withColumn("sets", F.count("*").over(of_ngram)).where("sets > 1")
+    # N-grams of a single set come first and meet nothing: only what is left of the prefix counts.
+    ranked = shared.withColumns({"place": F.row_number().over(of_set.orderBy("sets", "ngram")), "shared": F.count("*").over(of_set)})
+    return ranked.where("place <= shared - slack").select("ngram", "set_id")
 
 
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's id, the number of its n-grams, and the smallest id of its component."""
-    spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     key_type = rows.schema["key"].dataType
     sets = materialize(rows.mapInArrow(_set_sizes(n), T.StructType([T.StructField("key", key_type), T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])), "ngram-sets")
 
-    common = spark.sparkContext.broadcast(_common_ngrams(rows.select("text"), n, percent))
     shared = (
-        rows.select("text").mapInArrow(_prefixes(n, percent, common), "ngram long, set_id long")
+        _prefixes(rows.select("text"), n, percent)
         .repartition("ngram").sortWithinPartitions("ngram", "set_id")
         .mapInArrow(_shared_ngrams, "a long, b long")
     )

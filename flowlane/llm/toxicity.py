@@ -33,7 +33,7 @@ from flowlane.llm.staging import materialize
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Tokens that a worker remembers as telling or not.
-REMEMBERED_TOKENS = 500_000
+REMEMBERED_TOKENS = 200_000
 #: A document is judged toxic from this score on.
 THRESHOLD = 0.3
 #: A sentence is reported as offending from this probability on.

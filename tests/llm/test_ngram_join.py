@@ -51,11 +51,10 @@ def made_up_rows(seed, groups=25, passage=True):
 ODD = [(-1, None), (-2, ""), (-3, " \n\t"), (-4, "one"), (-5, "ONE "), (-6, "one two"), (-7, "a " * 30_000), (-8, "a b " * 20_000), (-9, " "), (-10, "One Two")]
 
 
-@pytest.mark.parametrize("n, percent, common, block", [(4, 85, 32, 8_000_000), (5, 80, 2, 8_000_000), (4, 85, 2, 900)])
-def test_components_equal_brute_force(spark, monkeypatch, n, percent, common, block):
-    monkeypatch.setattr(ngram_join, "COMMON_FROM", common)
+@pytest.mark.parametrize("n, percent, block", [(4, 85, 8_000_000), (5, 80, 8_000_000), (4, 85, 900)])
+def test_components_equal_brute_force(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)
-    rows = made_up_rows(n + common + block) + ODD
+    rows = made_up_rows(n + block) + ODD
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     assert {tuple(r) for r in near_copies(docs, n, percent).collect()} == brute(rows, n, percent)
 
