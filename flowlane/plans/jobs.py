@@ -171,7 +171,7 @@ def decode_flow_messages(spark: SparkSession, tables_dir: str, topics=(MAIN_TOPI
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = msglog.read_log(spark, messages_path(tables_dir)).select(*POSITION_COLUMNS, "value")
-    return audits.malformed_message_report(msglog.spread_input(log))
+    return audits.malformed_message_report(log)
 
 
 def offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_lag_report(spark: SparkSession, tables_dir: str, lateness_seconds: float = 60.0) -> DataFrame:
     log = msglog.read_log(spark, messages_path(tables_dir)).select(*POSITION_COLUMNS, "timestamp", "value")
-    return audits.arrival_lag_report(msglog.spread_input(log), lateness_seconds)
+    return audits.arrival_lag_report(log, lateness_seconds)
 
 
 def flow_timestamps(spark: SparkSession, tables_dir: str, delay_seconds: float = 1.0) -> DataFrame:
@@ -220,12 +220,12 @@ def topic_publish(spark: SparkSession, tables_dir: str, target_topic: str = "net
 
 def encode_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every flow row with its binary record (null when a field is null)."""
-    return decode_ops.encode_records(msglog.spread_input(read_table(spark, tables_dir, "flow_records")))
+    return decode_ops.encode_records(read_table(spark, tables_dir, "flow_records"))
 
 
 def encode_decode_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows without nulls, encoded and decoded back; equal to the input as a multiset."""
-    flows = msglog.spread_input(read_table(spark, tables_dir, "flow_records").dropna(how="any"))
+    flows = read_table(spark, tables_dir, "flow_records").dropna(how="any")
     encoded = decode_ops.encode_records(flows).select("value")
     return decode_messages(encoded)
 

@@ -23,11 +23,6 @@ from flowlane.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, POSITION_COLUMNS
 KAFKA = "kafka"
 FILES = "files"
 
-# How long (processing time) a streaming reader remembers a position to drop
-# later copies of it. Copies a file log holds sit in the same file as the
-# original, so they meet within one micro-batch; the window only bounds state.
-DEFAULT_COPY_WINDOW = "10 minutes"
-
 # Open files per write task when appending to a log in topic/partition folders.
 LOG_WRITERS_PER_TASK = 128
 
@@ -105,7 +100,7 @@ def topic_scan(
     options: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     dedupe: bool | None = None,
-    copy_window: str = DEFAULT_COPY_WINDOW,
+    copy_window: str | None = None,
 ) -> DataFrame:
     """Read the messages of one or more topics with the envelope columns unchanged.
 
@@ -137,13 +132,16 @@ def topic_scan(
     return df
 
 
-def stream_distinct_positions(df: DataFrame, copy_window: str = DEFAULT_COPY_WINDOW) -> DataFrame:
-    """Drop copies of a position from a stream.
+def stream_distinct_positions(df: DataFrame, copy_window: str | None = None) -> DataFrame:
+    """Drop copies of a position from a stream, however late they arrive.
 
-    The watermark is on the time each row was read (the micro-batch's
-    processing time), so no row is ever late and dropped; state for a
-    position is evicted once ``copy_window`` of processing time has passed.
+    The state keeps every position read so far. Where copies are known to
+    arrive soon after the message, ``copy_window`` bounds it: a position is
+    forgotten once that much processing time has passed, and a later copy
+    lands again.
     """
+    if copy_window is None:
+        return df.dropDuplicates(POSITION_COLUMNS)
     return (
         df.withColumn("_read_at", F.current_timestamp())
         .withWatermark("_read_at", copy_window)
@@ -200,7 +198,8 @@ def number_messages(df: DataFrame, partitions: DataFrame) -> DataFrame:
     # rows, but it grows with the task count, so it is broadcast only under a
     # checked size and joined by shuffle beyond it. marks has one row per
     # topic partition.
-    bases = bases.cache()
+    # A checkpoint, since the offsets must not change once the messages are written.
+    bases = bases.checkpoint()
     if bases.count() <= MAX_BROADCAST_BASES:
         bases = F.broadcast(bases)
     return (
@@ -257,7 +256,8 @@ def topic_publish(
     parts = new_parts if marks is None else marks.unionByName(new_parts)
     # Materialize what is sent once: numbering reads it twice, and the rows
     # returned must be exactly the rows written.
-    numbered = number_messages(values.checkpoint() if materialize else values, parts)
+    # The marks are read before the write: afterwards the log has others.
+    numbered = number_messages(values.checkpoint() if materialize else values, parts.checkpoint())
     sent_at = datetime.now(timezone.utc)
     out = numbered.select(
         F.lit(None).cast("binary").alias("key"),
@@ -273,21 +273,6 @@ def topic_publish(
     return out
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan yields fewer splits.
-
-    Decoding and encoding are CPU-bound per row. A small table stored as one
-    row group scans as one or two splits and would leave most cores idle; a
-    large table already scans as many splits and is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_log(messages: DataFrame, path: str, rows_per_file: int | None = None) -> None:
     """Append messages to a file log in topic=/partition= folders, zstd Parquet.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlane.schema import flow_ddl_columns
+from flowlane.session import path_exists
 
 PARQUET = "parquet"
 AVRO = "avro"
@@ -98,22 +99,6 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     return None
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    raise ValueError(f"table {name} has no location")
-
-
-def table_provider(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r["col_name"] == "Provider":
-            return r["data_type"]
-    return PARQUET
-
-
 def claim_checkpoint(spark: SparkSession, name: str, checkpoint: str) -> None:
     """Tie ``name`` to ``checkpoint`` or fail if it belongs to another one.
 
@@ -121,6 +106,9 @@ def claim_checkpoint(spark: SparkSession, name: str, checkpoint: str) -> None:
     """
     owner = table_property(spark, name, CHECKPOINT_PROPERTY)
     if owner == checkpoint:
+        # A first batch that crashed leaves offsets, so only a lost checkpoint has none beside a filled table.
+        if not path_exists(spark, f"{checkpoint}/offsets") and spark.table(name).limit(1).count() > 0:
+            raise RuntimeError(f"table {name} holds rows but its checkpoint {checkpoint} is empty; a new start would skip batches")
         return
     if owner is not None:
         raise RuntimeError(

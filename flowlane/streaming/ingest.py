@@ -29,7 +29,7 @@ Controls (all optional):
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,8 @@ QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 # Concurrent writers per task for fan-out writes: partition values seen by a
 # task get their own open file instead of a sort by partition values.
 FANOUT_WRITERS = 64
+# Write tasks that share one combination of partition values in clustered mode.
+TASKS_PER_VALUE = 16
 
 
 @dataclass
@@ -179,7 +181,8 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
         flows = decode_messages(messages, on_malformed=job.on_malformed)
         bad = None
     if job.partition_by and job.distribution == "clustered":
-        flows = flows.repartition(*job.partition_by)
+        # Several write tasks for each value, so that a frequent one isn't written by a single task.
+        flows = flows.repartition(*job.partition_by, F.pmod(F.xxhash64(*FLOW_COLUMNS), F.lit(TASKS_PER_VALUE)))
     writers_key = "spark.sql.maxConcurrentOutputFileWriters"
     previous = spark.conf.get(writers_key, None)
     if job.partition_by and job.distribution == "none":
@@ -210,19 +213,15 @@ def run_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
     processing-time trigger they run on their cadence until all available
     messages are processed and are then stopped.
     """
-    present = None
-    if job.trigger != AVAILABLE_NOW:
-        if job.source_format != msglog.FILES:
-            raise ValueError("a bounded run of a broker topic uses trigger='available_now'")
-        # Rows the file source will read: every row of the log files present now.
-        present = msglog.read_log(spark, job.source).count()
+    if job.trigger != AVAILABLE_NOW and job.source_format != msglog.FILES:
+        raise ValueError("a bounded run of a broker topic uses trigger='available_now'")
     queries = start_ingest(spark, job)
     try:
         for q in queries:
-            if present is None:
+            if job.trigger == AVAILABLE_NOW:
                 q.awaitTermination()
             else:
-                await_input_rows(q, present)
+                q.processAllAvailable()
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()
@@ -233,35 +232,7 @@ def run_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
     return queries
 
 
-def await_input_rows(query: StreamingQuery, expected_rows: int, poll_seconds: float = 0.2,
-                     timeout_seconds: float | None = None) -> None:
-    """Block until a running query has read ``expected_rows`` source rows.
-
-    Used to stop a processing-time ingest once everything present at start
-    has landed, without waiting for one more (empty) trigger interval as
-    processAllAvailable does.
-    """
-    import time
-
-    seen: dict[int, int] = {}
-    start = time.monotonic()
-    while True:
-        if query.exception() is not None:
-            raise query.exception()
-        for p in query.recentProgress:
-            seen[p["batchId"]] = p["numInputRows"]
-        if seen and sum(seen.values()) >= expected_rows and not query.status["isTriggerActive"]:
-            return
-        if timeout_seconds is not None and time.monotonic() - start > timeout_seconds:
-            raise TimeoutError(f"{query.name or query.id} read {sum(seen.values())} of {expected_rows} rows")
-        query.awaitTermination(poll_seconds)
-
-
 def ingest_once(spark: SparkSession, job: IngestJob) -> DataFrame:
     """Run the ingest to the end of the log and read the flow table back."""
     run_ingest(spark, job)
     return spark.read.table(job.table)
-
-
-def topics_tuple(topics: str | Iterable[str]) -> tuple[str, ...]:
-    return (topics,) if isinstance(topics, str) else tuple(topics)

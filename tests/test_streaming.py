@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowlane.schema import ENVELOPE_SCHEMA, FLOW_COLUMNS
+from flowlane.sources.log import read_log, topic_publish
 from flowlane.streaming.ingest import AVAILABLE_NOW, IngestJob, ingest_once, run_ingest
 from tests.plain_codec import encode_record
 
@@ -135,6 +136,43 @@ def test_new_checkpoint_on_filled_table_fails(spark, scratch):
     assert spark.read.table(j.table).count() == 10
 
 
+def test_lost_checkpoint_fails_instead_of_skipping(spark, scratch):
+    log = f"{scratch}/log"
+    append(spark, messages(30), log)
+    first = job(scratch, "t_lost")
+    run_ingest(spark, first)
+    os.rename(first.checkpoint, f"{first.checkpoint}-lost")
+    with pytest.raises(RuntimeError, match="would skip batches"):
+        run_ingest(spark, first)
+
+
+def test_copies_of_a_later_run_do_not_land(spark, scratch):
+    log = f"{scratch}/log"
+    append(spark, messages(20), log)
+    ingest = job(scratch, "t_late_copies")
+    run_ingest(spark, ingest)
+    append(spark, messages(25), log)
+    assert ingest_once(spark, ingest).count() == 25
+
+
+def test_timed_run_ends_beside_another_topic(spark, scratch):
+    log = f"{scratch}/log"
+    append(spark, messages(20), log)
+    append(spark, messages(20, topic="other"), log)
+    assert ingest_once(spark, job(scratch, "t_two_topics", trigger="1 second")).count() == 20
+
+
+def test_published_offsets_are_those_in_the_log(spark, scratch):
+    log = f"{scratch}/log"
+    values = spark.range(30).selectExpr("cast(cast(id AS string) AS binary) AS value")
+    sent = topic_publish(values, log, "t")
+    first = {(r.partition, r.offset, bytes(r.value)) for r in sent.collect()}
+    again = topic_publish(values, log, "t", existing=read_log(spark, log))
+    second = {(r.partition, r.offset, bytes(r.value)) for r in again.collect()}
+    assert first | second == {(r.partition, r.offset, bytes(r.value)) for r in read_log(spark, log).collect()}
+    assert len(first | second) == 60
+
+
 def test_malformed_payload_fails_the_ingest(spark, scratch):
     rows = messages(10) + [(None, b"\x01", "t", 0, 99, T0, 0)]  # made-up malformed payload
     append(spark, rows, f"{scratch}/log")
