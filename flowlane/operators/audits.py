@@ -128,3 +128,25 @@ def flow_timestamps(log: DataFrame, delay_seconds: float = 1.0) -> DataFrame:
         utc_text(F.col("timestamp")).alias("timestamp_end"),
         utc_text(F.timestamp_micros(us + delay_us)).alias("timestamp_arrival"),
     )
+
+
+def ingest_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per topic partition of the log: where the ingest continues, and what is still unread.
+
+    ``waiting`` counts distinct offsets, as an offset range may have gaps. A
+    partition that was never read has no ``next_offset`` and no ``lag``, and
+    all its messages wait.
+    """
+    # One row per topic partition.
+    read = commits.groupBy("topic", "partition").agg(F.max("end_offset").alias("next_offset"))
+    unread = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    positions = log.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    return (
+        positions.join(F.broadcast(read), ["topic", "partition"], "left")
+        .groupBy("topic", "partition", "next_offset")
+        .agg(F.max("offset").alias("max_offset"), F.count(F.when(unread, 1)).alias("waiting"),
+             F.min(F.when(unread, F.col("timestamp"))).alias("oldest_waiting"))
+        .select("topic", "partition", "max_offset", "next_offset",
+                F.when(F.col("next_offset").isNotNull(), F.greatest(F.col("max_offset") + 1 - F.col("next_offset"), F.lit(0))).alias("lag"),
+                "waiting", "oldest_waiting")
+    )

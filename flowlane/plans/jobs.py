@@ -336,3 +336,9 @@ def load_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exporter_top_talkers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top ``k`` destinations by bytes for every exporting device."""
     return flow_reports.exporter_top_talkers(read_table(spark, tables_dir, "flow_records"), k)
+
+
+def ingest_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the ingest lags behind the message log, per topic partition."""
+    log = msglog.read_log(spark, messages_path(tables_dir)).select("topic", "partition", "offset", "timestamp")
+    return audits.ingest_lag(log, read_table(spark, tables_dir, "ingest_commits"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flow_messages", "flow_records", "producer_runs", "address_ranges", "value_domains"]
+TABLES = ["flow_messages", "flow_records", "producer_runs", "ingest_commits", "address_ranges", "value_domains"]
 
 
 def _norm(v):
