@@ -200,7 +200,7 @@ def flow_timestamps(spark: SparkSession, tables_dir: str, delay_seconds: float =
 
 
 def replay_batches(spark: SparkSession, tables_dir: str, topic: str = SMOKE_TOPIC, cycles: int = 3) -> DataFrame:
-    """Every message of ``topic`` (one per position) repeated ``cycles`` times."""
+    """Every message of ``topic`` (one per position) repeated ``cycles`` times; a stream without end for 0."""
     batch = msglog.topic_scan(spark, messages_path(tables_dir), topic).select(*POSITION_COLUMNS, "value")
     return synth.replay(batch, cycles).select(*POSITION_COLUMNS, "cycle", "value")
 

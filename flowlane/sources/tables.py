@@ -29,12 +29,17 @@ DEFAULT_CODEC = "zstd"
 
 
 def file_source(fmt: str) -> str:
-    """Spark data source name for a table file format."""
-    if fmt == PARQUET:
-        return "parquet"
-    if fmt == AVRO:
-        return AVRO_SOURCE
-    raise ValueError(f"unknown table file format {fmt!r}")
+    """Spark data source name for a table format.
+
+    Besides Parquet and Avro files this may be any table format whose
+    connector and catalog the session has; it is passed on by its name.
+    """
+    return AVRO_SOURCE if fmt == AVRO else fmt
+
+
+def is_plain_files(fmt: str) -> bool:
+    """Whether tables of this format are folders of data files that Spark itself writes."""
+    return fmt in (PARQUET, AVRO)
 
 
 def writer_options(fmt: str, codec: str = DEFAULT_CODEC) -> dict[str, str]:
@@ -45,6 +50,8 @@ def writer_options(fmt: str, codec: str = DEFAULT_CODEC) -> dict[str, str]:
     """
     if fmt == PARQUET:
         return {"compression": codec}
+    if fmt != AVRO:
+        return {}  # such a table's own properties or the job's write options say it
     # Spark's Avro writer names the zstd codec "zstandard".
     return {"compression": "zstandard" if codec == DEFAULT_CODEC else codec}
 
@@ -72,6 +79,8 @@ def create_flow_table(
     if spark.catalog.tableExists(name):
         return False
     opts = ", ".join(f"'{k}' '{v}'" for k, v in writer_options(fmt, codec).items())
+    options = f"OPTIONS ({opts})" if opts else ""
+    place = f"LOCATION '{location}'" if location else ""
     props = [f"'write.codec' = '{codec}'"]
     if checkpoint:
         props.append(f"'{CHECKPOINT_PROPERTY}' = '{checkpoint}'")
@@ -82,9 +91,9 @@ def create_flow_table(
           {flow_ddl_columns()}
         )
         USING {file_source(fmt)}
-        OPTIONS ({opts})
+        {options}
         {parts}
-        LOCATION '{location}'
+        {place}
         TBLPROPERTIES ({', '.join(props)})
         """
     )

@@ -21,7 +21,10 @@ Controls (all optional):
 * ``partition_by`` with ``distribution`` ``"none"`` (fan-out: each task
   writes straight into the partitions it meets) or ``"clustered"`` (rows
   of equal partition values are shuffled to the same write task first).
-* ``fmt``: ``"parquet"`` (zstd) or ``"avro"`` data files, fixed at table creation.
+* ``fmt``: ``"parquet"`` (zstd) or ``"avro"`` data files, or the name of a catalog
+  table format that the session has a connector for, fixed at table creation.
+  ``write_options`` go to the stream writer as they are; an empty ``location``
+  leaves the place of such a table to its catalog.
 * ``on_malformed``: ``"fail"`` stops the job at the first malformed payload;
   ``"quarantine"`` lands the rest and writes malformed messages, with their
   positions, to a quarantine table.
@@ -70,6 +73,7 @@ class IngestJob:
     trigger: str = "60 seconds"
     fmt: str = tables.PARQUET
     codec: str = tables.DEFAULT_CODEC
+    write_options: dict[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     distribution: str = "none"
     on_malformed: str = FAIL
@@ -142,14 +146,18 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
+def sink_options(job: IngestJob, location: str, checkpoint: str) -> dict[str, str]:
+    """Options of the stream writer. Only plain files take a path; a catalog table knows its own."""
+    path = {"path": location} if tables.is_plain_files(job.fmt) else {}
+    return tables.writer_options(job.fmt, job.codec) | path | job.write_options | {"checkpointLocation": checkpoint}
+
+
 def _sink(spark: SparkSession, df: DataFrame, job: IngestJob, table: str, location: str,
           checkpoint: str, partition_by: Sequence[str]) -> StreamingQuery:
     writer = (
         df.writeStream.format(tables.file_source(job.fmt))
         .outputMode("append")
-        .options(**tables.writer_options(job.fmt, job.codec))
-        .option("checkpointLocation", checkpoint)
-        .option("path", location)
+        .options(**sink_options(job, location, checkpoint))
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -201,7 +209,7 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
         if not job.quarantine_table or not job.quarantine_location:
             raise ValueError("quarantine needs quarantine_table and quarantine_location")
         q_ckpt = f"{job.checkpoint.rstrip('/')}/quarantine"
-        qjob = IngestJob(**{**job.__dict__, "fmt": tables.PARQUET})
+        qjob = IngestJob(**{**job.__dict__, "fmt": tables.PARQUET, "write_options": {}})
         queries.append(_sink(spark, bad, qjob, job.quarantine_table, job.quarantine_location, q_ckpt, ()))
     return queries
 

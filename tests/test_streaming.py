@@ -12,7 +12,7 @@ import pytest
 
 from flowlane.schema import ENVELOPE_SCHEMA, FLOW_COLUMNS
 from flowlane.sources.log import read_log, topic_publish
-from flowlane.streaming.ingest import AVAILABLE_NOW, IngestJob, ingest_once, run_ingest
+from flowlane.streaming.ingest import AVAILABLE_NOW, IngestJob, ingest_once, run_ingest, sink_options
 from tests.plain_codec import encode_record
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -248,3 +248,10 @@ def test_kafka_options_pass_through():
         "kafka.bootstrap.servers": "b1:9098,b2:9098", "subscribe": "a,b", "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "5000000", "kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": "OAUTHBEARER",
     }
+
+
+def test_a_catalog_table_format_gets_its_own_options():
+    job = IngestJob("log", "t", "cat.db.flows", "", "ckpt", fmt="snapshots", write_options={"fanout-enabled": "true"})
+    assert sink_options(job, "", "ckpt/flows") == {"fanout-enabled": "true", "checkpointLocation": "ckpt/flows"}
+    files = IngestJob("log", "t", "db.flows", "place", "ckpt")
+    assert sink_options(files, "place", "ckpt/flows") == {"compression": "zstd", "path": "place", "checkpointLocation": "ckpt/flows"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
 
 import pytest
@@ -102,6 +103,20 @@ def test_replay_batches(spark, sf001):
         synth.replay(batch, -1)
 
 
+def test_replay_without_end_repeats_the_whole_batch(spark, sf0001, scratch):
+    stream = jobs.replay_batches(spark, sf0001, cycles=0)
+    assert stream.isStreaming
+    query = stream.writeStream.format("parquet").option("path", f"{scratch}/replayed").option("checkpointLocation", f"{scratch}/state").start()
+    deadline = time.monotonic() + 60
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 3) and query.isActive and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    sent = spark.read.parquet(f"{scratch}/replayed").filter("cycle <= 3")
+    want = jobs.replay_batches(spark, sf0001, cycles=3)
+    assert sent.count() == want.count() > 0
+    assert sent.select(want.columns).exceptAll(want).count() == 0
+
+
 def test_flow_load_publishes_each_batch_cycles_times(spark, sf001):
     sent = jobs.flow_load(spark, sf001).cache()
     runs = synth.validate_runs(jobs.read_table(spark, sf001, "producer_runs")).filter("valid and cycles >= 1")
