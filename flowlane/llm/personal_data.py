@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,12 @@ from pyspark.sql import types as T
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "ip": re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 MARK = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
@@ -54,6 +57,23 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost matches of a kind's pattern, in time that grows with the text even if it is a single endless word."""
+    if kind == "email":
+        done, at = 0, text.find("@")
+        while at >= 0:
+            head = text[done:at]
+            start = done + len(head.rstrip(LOCAL_PART))
+            domain = DOMAIN.match(text, at) if start < at else None
+            done = domain.end() if domain else at + 1
+            if domain:
+                yield start, done
+            at = text.find("@", done)
+    else:
+        # A number that no other three follow can't be part of an address.
+        yield from (m.span() for m in PATTERNS[kind].finditer(text) if kind != "ip" or m[1])
+
+
 def _holds(kind: str, match: str) -> bool:
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p[-3:] if len(p) > 3 else p) <= 255 for p in match.split("."))
@@ -65,12 +85,7 @@ def _holds(kind: str, match: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every plain match, by start and then by kind."""
-    needs = {"email": "@", "phone": "+"}
-    found = [
-        (m.start(), number, m.end())
-        for number, kind in enumerate(KINDS) if needs.get(kind, "") in text
-        for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])
-    ]
+    found = [(start, number, end) for number, kind in enumerate(KINDS) for start, end in _matches(kind, text) if _holds(kind, text[start:end])]
     return [(start, KINDS[number], end) for start, number, end in sorted(found)]
 
 
@@ -263,11 +278,13 @@ def all_spans(text: str, model: SpanModel) -> list[dict]:
     """The patterns' spans and those that the model adds, by start and then by kind."""
     plain = pattern_spans(text)
     taken = sorted((start, end) for start, _, end in plain)
-    added = []
+    added, first = [], 0
     for left, right in places(text):
         pieces, at = [], left  # what the patterns leave of this place
-        for start, end in taken:
-            if end > left and start < right:
+        while first < len(taken) and taken[first][1] <= left:
+            first += 1
+        for start, end in takewhile(lambda span: span[0] < right, map(taken.__getitem__, range(first, len(taken)))):
+            if end > left:
                 pieces.append((at, max(at, start)))
                 at = max(at, end)
         for a, b in [*pieces, (at, right)]:

@@ -17,6 +17,7 @@ def test_patterns():
     text = f"a.b@c-d.e.f_x 1.2.3.4.5 256.1.1.1 {CARD} {CARD[:-1]}6 +49 (0) 30-1234567 +1234 a@b x@y.zé 4041 8949 7460 8795"
     got = [(k, text[s:e]) for s, k, e in pattern_spans(text)]
     assert got == [("email", "a.b@c-d.e.f"), ("ip", "1.2.3.4"), ("phone", "+49 (0) 30-1234567"), ("email", "x@y.z"), ("card", "4041 8949 7460 8795")]
+    assert pattern_spans("a" * 300_000 + " x@y.z") == [(300_001, "email", 300_006)]
     assert pattern_spans("") == [] and pattern_spans("1" * 20_000 + ".1.1.1") == []
 
 
