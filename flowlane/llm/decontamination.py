@@ -8,9 +8,14 @@ template words are joined by their hash. The values behind the placeholders
 document throughout, and the other way round. A question that only shares its
 wording by chance has values that contradict each other.
 
-A document is contaminated by a question when fitting windows cover half of it,
-or ``enough`` windows of a long one. Windows with fewer than ``literals`` ordinary
-words say too little and are left out. Questions shorter than a window match
+A copy in another letter case has other placeholders, or none. So windows of the
+words themselves, whatever their case, are joined as well; these are verbatim and
+need no slots. Changed names are only found where they are capitalised.
+
+A document is contaminated by a question when the windows found, fitting or
+verbatim, cover half of it or are ``enough`` of a long one, or when fitting ones
+cover half of its templates. Templates with fewer than ``literals`` ordinary words
+say too little and are left out; verbatim windows may have any words. Questions shorter than a window match
 only documents that consist of the same words. Null and empty texts match
 nothing; a null id is reported as null.
 """
@@ -38,7 +43,9 @@ NAME, NUMBER, UNIT = "\x01n", "\x01d", "\x01u"
 TOKEN = regex.compile(rf"(?P<number>\p{{N}}+(?:[.,:/]\p{{N}}+)*)(?:\s?(?P<unit>%|°|(?:{'|'.join(UNITS)})\b))?|(?P<name>\p{{Lu}}[\w]*)|(?P<word>\w+)")
 #: The filter of known windows has this many bits, whatever the size of the benchmark.
 FILTER_BITS = 1 << 24
-WINDOW_SCHEMA = "owner {key}, window long, position int, slots array<string>"
+WINDOW_SCHEMA = "owner {key}, window long, position int, verbatim boolean, slots array<string>"
+#: Sets the hashes of verbatim windows apart from those of templates.
+VERBATIM = np.uint64(0x5851F42D4C957F2D)
 
 
 def template(text: str) -> tuple[list[str], list[str | None]]:
@@ -60,9 +67,13 @@ def template(text: str) -> tuple[list[str], list[str | None]]:
     return words, slots
 
 
-def _quick_template(text: str) -> str:
-    """The words of ``template`` joined by spaces."""
-    return " ".join([w.lower() or (NAME if name else f"{NUMBER} {UNIT}" if unit else NUMBER) for _, unit, name, w in TOKEN.findall(text)])
+def _both_forms(text: str) -> tuple[str, str]:
+    """The words of ``template``, and in their places the text's own words without letter case; both joined by spaces."""
+    found = TOKEN.findall(text)
+    return (
+        " ".join([w.lower() or (NAME if name else f"{NUMBER} {UNIT}" if unit else NUMBER) for _, unit, name, w in found]),
+        " ".join([w or name or (f"{number} {unit}" if unit else number) for number, unit, name, w in found]).casefold(),
+    )
 
 
 def _windows(window: int, literals: int, known=None):
@@ -70,28 +81,42 @@ def _windows(window: int, literals: int, known=None):
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, bits = Shingler(window), None if known is None else known.value
+
+        def hits(runs: np.ndarray) -> np.ndarray:
+            if bits is None:
+                return np.arange(len(runs))
+            where = (runs % np.uint64(FILTER_BITS)).astype(np.int64)
+            return np.flatnonzero(bits[where >> 3] >> (where & 7) & 1)
+
         for batch in batches:
-            at, hashes, positions, values = [], [], [], []
+            at, hashes, positions, verbatim, values = [], [], [], [], []
+
+            def add(i: int, run: np.uint64, position: int, own: list[str | None] | None) -> None:
+                at.append(i)
+                hashes.append(run)
+                positions.append(position)
+                verbatim.append(own is None)
+                values.append(own or [])
+
             texts = [v.as_py() or "" for v in batch.column(1)]
-            for i, runs in enumerate(shingler.runs(_quick_template(t).encode() for t in texts)):
-                if bits is not None:
-                    where = (runs % np.uint64(FILTER_BITS)).astype(np.int64)
-                    hits = np.flatnonzero(bits[where >> 3] >> (where & 7) & 1)
-                else:
-                    hits = np.arange(len(runs))
-                if not len(hits):
-                    continue
-                _, slots = template(texts[i])
-                for j in hits.tolist():
-                    own = slots[j : j + window]
-                    if own.count(None) >= min(literals, len(own) - 1):
-                        at.append(i)
-                        hashes.append(runs[j])
-                        positions.append(j)
-                        values.append(own)
+            runs = shingler.runs(form.encode() for t in texts for form in _both_forms(t))
+            for i, (templates, words) in enumerate(zip(runs, runs)):
+                if len(found := hits(templates)):
+                    _, slots = template(texts[i])
+                    for j in found.tolist():
+                        own = slots[j : j + window]
+                        if own.count(None) >= min(literals, len(own) - 1):
+                            add(i, templates[j], j, own)
+                words = words ^ VERBATIM
+                found = hits(words)
+                if bits is not None:  # a document needs each verbatim window once
+                    found = found[np.unique(words[found], return_index=True)[1]]
+                for j in found.tolist():
+                    add(i, words[j], j, None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(positions, pa.int32()), pa.array(values, pa.list_(pa.string()))],
-                ["owner", "window", "position", "slots"])
+                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(positions, pa.int32()),
+                 pa.array(verbatim, pa.bool_()), pa.array(values, pa.list_(pa.string()))],
+                ["owner", "window", "position", "verbatim", "slots"])
 
     return windows
 
@@ -102,7 +127,7 @@ def contaminated(
 ) -> DataFrame:
     """One row for each document and question that it contains.
 
-    ``windows`` of the question's ``of_windows`` were found; ``changed_values``
+    ``windows`` of the question's ``of_windows`` were found, fitting or verbatim; ``changed_values``
     counts the names, numbers and units that differ from the question's.
     """
 
@@ -119,24 +144,29 @@ def contaminated(
     np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
-    found = corpus.mapInArrow(_windows(window, literals, known), schema(corpus)).withColumnsRenamed({"owner": "doc", "position": "doc_position", "slots": "doc_slots"})
+    found = corpus.mapInArrow(_windows(window, literals, known), schema(corpus)).drop("verbatim").withColumnsRenamed({"owner": "doc", "position": "doc_position", "slots": "doc_slots"})
     asked = questions.withColumnsRenamed({"owner": "item"})
-    # A passage keeps its distance to the question's beginning, so each row of the next step is one unbroken alignment.
+    # A passage keeps its distance to the question's beginning, so each row of the next step is one unbroken alignment,
+    # or all verbatim windows, which have no values to compare.
     values = F.filter(F.arrays_zip("slots", "doc_slots"), lambda v: v["slots"].isNotNull())
     aligned = (
         found.join(asked, "window")
-        .groupBy("doc", "item", (F.col("doc_position") - F.col("position")).alias("shift"))
+        .groupBy("doc", "item", "verbatim", F.when(~F.col("verbatim"), F.col("doc_position") - F.col("position")).alias("shift"))
         .agg(F.collect_set("position").alias("positions"), F.array_distinct(F.flatten(F.collect_set(values))).alias("pairs"))
     )
     names = lambda field: F.size(F.array_distinct(F.transform("pairs", lambda p: p[field])))
     fitting = aligned.where((4 * names("slots") >= 3 * F.size("pairs")) & (4 * names("doc_slots") >= 3 * F.size("pairs")))
-    totals = questions.groupBy(F.col("owner").alias("of_item")).agg(F.countDistinct("position").alias("of_windows"))
+    templates = lambda column: F.when(~F.col("verbatim"), F.col(column))
+    covered = lambda positions: F.size(F.array_distinct(F.flatten(F.collect_set(positions)))).cast("long")
+    totals = questions.groupBy(F.col("owner").alias("of_item")).agg(
+        F.countDistinct("position").alias("of_windows"), F.count(templates("position")).alias("of_templates"))
     return (
         fitting.groupBy("doc", "item")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("positions")))).cast("long").alias("windows"),
+        .agg(covered("positions").alias("windows"), covered(templates("positions")).alias("templates"),
              F.max(F.size(F.filter("pairs", lambda p: p["slots"] != p["doc_slots"]))).cast("long").alias("changed_values"))
         .join(totals, F.col("item").eqNullSafe(F.col("of_item")))
-        .where((2 * F.col("windows") >= F.col("of_windows")) | (F.col("windows") >= enough))
+        .where((2 * F.col("windows") >= F.col("of_windows")) | (F.col("windows") >= enough)
+               | (F.col("templates") > 0) & (2 * F.col("templates") >= F.col("of_templates")))
         .select(F.col("doc").alias(key), F.col("item").alias(item), "windows", "of_windows", "changed_values")
     )
 

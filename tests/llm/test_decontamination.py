@@ -18,7 +18,7 @@ def test_verbatim_and_reworded_questions(spark):
     docs = spark.createDataFrame([(*d, "x") for d in DOCS], "doc_id long, text string, item string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in contaminated(docs, items).collect()}
-    assert set(got) >= {(10, 1), (11, 1), (None, 2), (18, 2)}
+    assert set(got) >= {(10, 1), (11, 1), (None, 2), (16, 2), (18, 2)}
     assert not {k for k, _ in got} & {13, 14, 15, 17}
     assert got[10, 1].changed_values == 0 < got[11, 1].changed_values
     assert got[10, 1].windows == got[10, 1].of_windows
@@ -26,6 +26,13 @@ def test_verbatim_and_reworded_questions(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {k for k, _ in DOCS} - {k for k, _ in got}
 
 
+def test_copies_in_another_letter_case(spark):
+    copies = [QUESTION.upper(), QUESTION.lower(), QUESTION.title(), QUESTION.swapcase()]
+    docs = spark.createDataFrame([(i, FILLER + c + " " + FILLER) for i, c in enumerate(copies)], "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame(ITEMS, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.windows == r.of_windows and r.changed_values == 0 for r in got} == {(i, 1): True for i in range(4)}
+
+
 def test_contradicting_values_are_no_leak(spark):
     item = "On the first day Ann gave some old books to Ben and then Cleo gave some old books to Dora near the bridge."
     mixed = "On the first day Zoe gave some old books to Zoe and then Zoe gave some old books to Zoe near the bridge."
