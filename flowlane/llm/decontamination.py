@@ -15,14 +15,18 @@ need no slots. Changed names are only found where they are capitalised.
 A document is contaminated by a question when the windows found, fitting or
 verbatim, cover half of it or are ``enough`` of a long one, or when fitting ones
 cover half of its templates. Templates with fewer than ``literals`` ordinary words
-say too little and are left out; verbatim windows may have any words. Questions shorter than a window match
-only documents that consist of the same words. Null and empty texts match
-nothing; a null id is reported as null.
+say too little and are left out; verbatim windows may have any words, so sums and
+lists of names are found too. A question shorter than a window is a window of its
+own length, for which documents are searched as well: a question of one word is in
+every document with that word. Templates too short for ``literals`` words only match
+documents that consist of nothing else. Null and empty texts match nothing; a null
+id is reported as null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +47,7 @@ NAME, NUMBER, UNIT = "\x01n", "\x01d", "\x01u"
 TOKEN = regex.compile(rf"(?P<number>\p{{N}}+(?:[.,:/]\p{{N}}+)*)(?:\s?(?P<unit>%|°|(?:{'|'.join(UNITS)})\b))?|(?P<name>\p{{Lu}}[\w]*)|(?P<word>\w+)")
 #: The filter of known windows has this many bits, whatever the size of the benchmark.
 FILTER_BITS = 1 << 24
-WINDOW_SCHEMA = "owner {key}, window long, position int, verbatim boolean, slots array<string>"
+WINDOW_SCHEMA = "owner {key}, window long, length int, position int, verbatim boolean, slots array<string>"
 #: Sets the hashes of verbatim windows apart from those of templates.
 VERBATIM = np.uint64(0x5851F42D4C957F2D)
 
@@ -77,10 +81,15 @@ def _both_forms(text: str) -> tuple[str, str]:
 
 
 def _windows(window: int, literals: int, known=None):
-    """Rows (id, text) to WINDOW_SCHEMA; only windows that pass the filter ``known``, if there is one."""
+    """Rows (id, text) to WINDOW_SCHEMA.
+
+    Without ``known`` these are questions, each with windows of one length: ``window`` words, or all if it has fewer.
+    Else ``known`` has the lengths that questions need and the filter that a document's windows must pass.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, bits = Shingler(window), None if known is None else known.value
+        lengths, bits = (range(1, window + 1), None) if known is None else known.value
+        shinglers = [Shingler(n) for n in lengths]
 
         def hits(runs: np.ndarray) -> np.ndarray:
             if bits is None:
@@ -89,34 +98,40 @@ def _windows(window: int, literals: int, known=None):
             return np.flatnonzero(bits[where >> 3] >> (where & 7) & 1)
 
         for batch in batches:
-            at, hashes, positions, verbatim, values = [], [], [], [], []
+            at, hashes, sizes, positions, verbatim, values = [], [], [], [], [], []
 
-            def add(i: int, run: np.uint64, position: int, own: list[str | None] | None) -> None:
+            def add(i: int, run: np.uint64, n: int, position: int, own: list[str | None] | None) -> None:
                 at.append(i)
                 hashes.append(run)
+                sizes.append(n)
                 positions.append(position)
                 verbatim.append(own is None)
                 values.append(own or [])
 
             texts = [v.as_py() or "" for v in batch.column(1)]
-            runs = shingler.runs(form.encode() for t in texts for form in _both_forms(t))
-            for i, (templates, words) in enumerate(zip(runs, runs)):
-                if len(found := hits(templates)):
-                    _, slots = template(texts[i])
+            forms, *copies = tee((form.encode() for t in texts for form in _both_forms(t)), len(lengths) + 1)
+            runs = zip(*(s.runs(c) for s, c in zip(shinglers, copies)))
+            for i, (templates, words, form, _) in enumerate(zip(runs, runs, forms, forms)):
+                total, slots = form.count(b" ") + 1 if form else 0, None
+                for n, of_template, of_words in zip(lengths, templates, words):
+                    if total < n or bits is None and n != min(window, total):
+                        continue
+                    needed = literals if n < min(window, total) else min(literals, n - 1)
+                    for j in hits(of_template).tolist():
+                        slots = slots or template(texts[i])[1]
+                        own = slots[j : j + n]
+                        if own.count(None) >= needed:
+                            add(i, of_template[j], n, j, own)
+                    of_words = of_words ^ VERBATIM
+                    found = hits(of_words)
+                    if bits is not None:  # a document needs each verbatim window once
+                        found = found[np.unique(of_words[found], return_index=True)[1]]
                     for j in found.tolist():
-                        own = slots[j : j + window]
-                        if own.count(None) >= min(literals, len(own) - 1):
-                            add(i, templates[j], j, own)
-                words = words ^ VERBATIM
-                found = hits(words)
-                if bits is not None:  # a document needs each verbatim window once
-                    found = found[np.unique(words[found], return_index=True)[1]]
-                for j in found.tolist():
-                    add(i, words[j], j, None)
+                        add(i, of_words[j], n, j, None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(positions, pa.int32()),
-                 pa.array(verbatim, pa.bool_()), pa.array(values, pa.list_(pa.string()))],
-                ["owner", "window", "position", "verbatim", "slots"])
+                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(sizes, pa.int32()),
+                 pa.array(positions, pa.int32()), pa.array(verbatim, pa.bool_()), pa.array(values, pa.list_(pa.string()))],
+                ["owner", "window", "length", "position", "verbatim", "slots"])
 
     return windows
 
@@ -139,12 +154,13 @@ def contaminated(
 
     asked, corpus = rows(benchmark, item), rows(docs, key)
     questions = materialize(asked.mapInArrow(_windows(window, literals), schema(asked)), "benchmark-windows")
-    places = questions.select(F.pmod("window", F.lit(FILTER_BITS)).alias("place")).distinct().toArrow()["place"].to_numpy()
+    wanted = questions.select("length", F.pmod("window", F.lit(FILTER_BITS)).alias("place")).distinct().toArrow()
+    places = wanted["place"].to_numpy()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
-    known = docs.sparkSession.sparkContext.broadcast(bits)
+    known = docs.sparkSession.sparkContext.broadcast((sorted(set(wanted["length"].to_pylist())), bits))
 
-    found = corpus.mapInArrow(_windows(window, literals, known), schema(corpus)).drop("verbatim").withColumnsRenamed({"owner": "doc", "position": "doc_position", "slots": "doc_slots"})
+    found = corpus.mapInArrow(_windows(window, literals, known), schema(corpus)).drop("verbatim", "length").withColumnsRenamed({"owner": "doc", "position": "doc_position", "slots": "doc_slots"})
     asked = questions.withColumnsRenamed({"owner": "item"})
     # A passage keeps its distance to the question's beginning, so each row of the next step is one unbroken alignment,
     # or all verbatim windows, which have no values to compare.

@@ -33,6 +33,16 @@ def test_copies_in_another_letter_case(spark):
     assert {(r.doc_id, r.item_id): r.windows == r.of_windows and r.changed_values == 0 for r in got} == {(i, 1): True for i in range(4)}
 
 
+def test_short_questions_and_those_without_ordinary_words(spark):
+    items = [(1, "What is 15 percent of 80?"), (2, "12 + 7 + 30 + 4 + 55 + 6 + 71 + 8 + 9 = ?"), (3, "Anna, Ben, Cleo, Dora, Emil, Fay, Gus, Hal, Ida"), (4, "Too short."),
+             (5, "how many apples does Tom have")]
+    texts = [FILLER + text + " " + FILLER for _, text in items]
+    texts += [FILLER + "Very short. What is 20 percent of 90? " + FILLER, FILLER + "how many apples does Ann have " + FILLER, "Short", "Very short."]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.changed_values) for r in got} == {*((i, i, 0) for i in range(1, 6)), (7, 5, 1), (9, 4, 1)}
+
+
 def test_contradicting_values_are_no_leak(spark):
     item = "On the first day Ann gave some old books to Ben and then Cleo gave some old books to Dora near the bridge."
     mixed = "On the first day Zoe gave some old books to Zoe and then Zoe gave some old books to Zoe near the bridge."
