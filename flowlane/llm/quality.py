@@ -6,7 +6,8 @@ shrunk towards the level above, sections to their site and sites to all
 documents, the more so the fewer labels they have. A document's log-odds are
 the classifier's plus what its section's posterior adds to the overall rate.
 
-Null and empty texts are described like any other: no words, no variety. A null site or section is a group like any other.
+Null and empty texts are described like any other: no words, no variety. A null section is a group like any other;
+documents without a site have only the overall rate.
 """
 
 from __future__ import annotations
@@ -117,18 +118,26 @@ def section_posteriors(judged: DataFrame) -> DataFrame:
 
 def score(
     docs: DataFrame, labels: DataFrame, model: QualityModel, site: str, section: str, key: str = "doc_id", text: str = "text",
+    places: DataFrame | None = None,
 ) -> DataFrame:
-    """Each document's id, the classifier's log-odds, its site's, and the probability of good quality."""
+    """Each document's id, the classifier's log-odds, its site's, and the probability of good quality.
+
+    ``site`` and ``section`` are columns of ``docs``, or of ``places``, which has one row for each id that it knows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.col(section).alias("section"), F.col(text).cast("string").alias("text"))
-    scored = _with_features(rows, lambda f: pa.array(shared.value.log_odds(f)), "text_log_odds", T.DoubleType())
+    placed = [F.col(site).alias("site"), F.col(section).alias("section")]
+    rows = docs.select(F.col(key).alias("key"), *(placed if places is None else []), F.col(text).cast("string").alias("text"))
+    scored, sites = _with_features(rows, lambda f: pa.array(shared.value.log_odds(f)), "text_log_odds", T.DoubleType()), rows.drop("text")
+    if places is not None:
+        known_places = places.select(F.col(key).alias("key"), *placed)
+        scored, sites = scored.join(known_places, "key", "left"), sites.join(known_places, "key", "left")
     good = labels.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max("good").cast("double").alias("good"))
-    posteriors = section_posteriors(rows.drop("text").join(good, "key").select("site", "section", "good"))
+    posteriors = section_posteriors(sites.join(good, "key").select("site", "section", "good"))
     own = posteriors.where("NOT whole_site").select(F.col("site").alias("s1"), F.col("section").alias("s2"), F.col("site_log_odds").alias("own"))
     whole = posteriors.where("whole_site").select(F.col("site").alias("s3"), F.col("site_log_odds").alias("whole"))
     known = (
         scored.join(own, F.col("site").eqNullSafe(F.col("s1")) & F.col("section").eqNullSafe(F.col("s2")), "left")
         .join(whole, F.col("site").eqNullSafe(F.col("s3")), "left")
-        .withColumn("site_log_odds", F.coalesce("own", "whole", F.lit(0.0)))
+        .withColumn("site_log_odds", F.when(F.col("site").isNull(), 0.0).otherwise(F.coalesce("own", "whole", F.lit(0.0))))
     )
     return known.select(F.col("key").alias(key), "text_log_odds", "site_log_odds", (1 / (1 + F.exp(-F.col("text_log_odds") - F.col("site_log_odds")))).alias("score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlane.llm import bpe, decontamination, exact_dedup, host_reputation, ngram_join, personal_data, quality, sharding, toxicity, warc
@@ -24,6 +24,12 @@ SITE_SUFFIXES = ("example.com", "example.net", "example.org")
 SHARDS = 40
 
 
+def _taken_document(url: Column) -> Column:
+    """The id of the document that was taken from a page, which the page's path names; else null."""
+    taken = F.regexp_extract(host_reputation.path_of(url), r"^/\w+/(\d{1,18})", 1)
+    return F.when(taken != "", taken).cast("long")
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page and read the archives back: one row a record."""
     path = run_folder(spark, "archives")
@@ -65,11 +71,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of good quality, and whether to keep it; a quarter of the labels stays unseen.
 
-    Sources count as sites and their languages as sections.
+    A document's site is the host of the page that it was taken from, and its section the first part of the page's path.
     """
+    url = F.col("url")
+    pages = read_table(spark, folder, "pages").select(
+        _taken_document(url).alias("doc_id"), F.struct(host_reputation.host_of(url).alias("host"), F.regexp_extract(host_reputation.path_of(url), r"^/\w+", 0).alias("section")).alias("place"))
+    places = pages.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("place").alias("place")).select("doc_id", "place.*")
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~is_held_out("doc_id")).select("doc_id", F.col("quality").alias("good"))
-    scored = quality.score(docs, labels, quality.train(docs, labels), site="source", section="lang")
+    scored = quality.score(docs, labels, quality.train(docs, labels), site="host", section="section", places=places)
     return scored.withColumns({"keep": F.col("score") >= 0.5, "held_out": is_held_out("doc_id")})
 
 
@@ -80,10 +90,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     that document is labelled toxic or of low quality.
     """
     pages = read_table(spark, folder, "pages")
-    taken = F.regexp_extract(host_reputation.path_of(F.col("url")), r"^/\w+/(\d{1,18})", 1)
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labels = read_table(spark, folder, "labels").select("doc_id", F.coalesce(bad, F.lit(False)).cast("long").alias("bad"))
-    outcomes = pages.select("url", F.when(taken != "", taken).cast("long").alias("doc_id")).join(labels, "doc_id")
+    outcomes = pages.select("url", _taken_document(F.col("url")).alias("doc_id")).join(labels, "doc_id")
     return host_reputation.judge_pages(pages, outcomes, URL_RULES, SITE_SUFFIXES, max_bad_rate=0.3)
 
 

@@ -32,3 +32,11 @@ def test_sparse_sections_stay_near_their_site(spark):
     got = {(r.site, r.section, r.whole_site): r.site_log_odds for r in section_posteriors(spark.createDataFrame(rows, "site string, section string, good int")).collect()}
     assert got["a", "x", False] < got["a", "y", False] < 0 < got["b", None, False] < got["b", "x", False]
     assert got["a", None, True] < 0 < got["b", None, True]
+
+
+def test_sites_come_from_known_places(spark):
+    docs = spark.createDataFrame([(i, "river stone cloud") for i in range(90)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(80)], "doc_id long, good int")
+    places = spark.createDataFrame([(i, "ab"[i % 3 > 0], "/en") for i in range(85) if i % 2], "doc_id long, host string, section string")
+    got = {r.doc_id: r.site_log_odds for r in score(docs, labels, train(docs, labels), "host", "section", places=places).collect()}
+    assert len(got) == 90 and got[81] > 0 > got[83] and {got[i] for i in range(0, 90, 2)} == {0.0}
