@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlane.llm.shingles import Shingler
-from flowlane.llm.staging import materialize
+from flowlane.llm.staging import ROW, materialize, with_row_numbers
 
 #: Units that may follow a number.
 UNITS = (
@@ -187,7 +187,8 @@ def contaminated(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents without any benchmark question, with all their columns; rows without an id are judged together."""
-    found = contaminated(docs, benchmark, key=key, **options).select(F.col(key).alias("found")).distinct()
-    return docs.join(found, docs[key].eqNullSafe(found["found"]), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents without any benchmark question, with all their columns; each row is judged by itself, whatever its id."""
+    rows = with_row_numbers(docs, "documents-to-search")
+    found = contaminated(rows, benchmark, key=ROW, **options).select(ROW).distinct()
+    return rows.join(found, ROW, "left_anti").select(*docs.columns)

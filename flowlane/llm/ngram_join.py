@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from flowlane.llm.components import connected_components
 from flowlane.llm.shingles import Shingler
-from flowlane.llm.staging import materialize, small_batches
+from flowlane.llm.staging import ROW, materialize, small_batches, with_row_numbers
 
 #: Candidate documents up to this many are sent to all tasks (32 bytes each), beyond it they are joined by a shuffle.
 SMALL_TABLE_ROWS = 1_000_000
@@ -299,12 +299,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each component, that with the smallest id, with all its columns; rows without id or n-grams stay.
-
-    Rows that repeat an id that stays all stay.
-    """
-    dropped = near_copies(docs, n, percent, key, text).where(F.col(key) != F.col("component_id")).select(F.col(key)).distinct()
-    dropped = materialize(dropped, "near-copies")
+    """One row of each component, that with the smallest id, with all its columns; rows without id or n-grams stay."""
+    rows = with_row_numbers(docs, "documents-to-compare")
+    ids = rows.where(F.col(key).isNotNull()).select(ROW, F.col(key).alias("id"))
+    members = materialize(near_copies(rows, n, percent, ROW, text).join(ids, ROW).select(ROW, "component_id", "id"), "components")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", ROW)).alias("first")).select(f"first.{ROW}")
+    dropped = materialize(members.select(ROW).join(first, ROW, "left_anti"), "near-copies")
     if dropped.count() <= SMALL_TABLE_ROWS:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)

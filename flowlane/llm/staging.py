@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from flowlane.session import run_folder
 
 
+#: Tells rows apart whose ids are null or repeated.
+ROW = "_row"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -26,6 +30,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` with a number for each row in the column ROW; read back, a row keeps its number."""
+    return materialize(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that what a task makes of one stays small."""
     for batch in batches:

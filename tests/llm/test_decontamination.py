@@ -54,3 +54,9 @@ def test_contradicting_values_are_no_leak(spark):
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame(DOCS, "doc_id long, text string"), spark.createDataFrame(ITEMS, "item_id long, text string")
     assert contaminated(docs.limit(0), items).collect() == [] and contaminated(docs, items.limit(0)).collect() == []
+
+
+def test_rows_with_null_or_repeated_ids_are_dropped_one_by_one(spark):
+    docs = spark.createDataFrame([(None, OTHER), (None, FILLER), (1, OTHER), (1, FILLER)], "doc_id long, text string")
+    kept = drop_contaminated(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(None, FILLER), (1, FILLER)]))

@@ -66,6 +66,12 @@ def test_one_document_stays_with_its_columns(spark):
     assert near_copies(docs.limit(0)).collect() == [] and drop_near_copies(docs.limit(0)).collect() == []
 
 
+def test_another_text_with_the_id_of_a_near_copy_stays(spark):
+    rows = [(2, "a b c d e f"), (1, "a b c d e f"), (2, "quite another text of its own"), (1, "A B c d e f")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2] and rows[2] in map(tuple, kept)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b").unionByName(spark.createDataFrame([(500, 500), (900, 700)], "a long, b long"))
     got = {r.node: r.root for r in connected_components(links).collect()}
