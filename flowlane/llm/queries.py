@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.llm import bpe, decontamination, exact_dedup, host_reputation, ngram_join, personal_data, quality, sharding, toxicity, warc
+from flowlane.llm import (
+    bpe, decontamination, exact_dedup, filter_audit, host_reputation, language_id, merkle, ngram_join, personal_data, quality, sharding, toxicity, warc,
+)
 from flowlane.llm.staging import is_held_out, read_table
 from flowlane.session import run_folder
 
@@ -113,3 +115,29 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays in its place."""
     return exact_dedup.exact_copies(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash all documents into one root, one tree for each language, and check them against it.
+
+    As a trial of the check, a seventh of the documents (by the CRC-32 of their ids) claims one
+    character more than it has.
+    """
+    fields = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    is_tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = fields | {"n_chars": F.when(is_tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    manifest = merkle.build(read_table(spark, folder, "documents"), "doc_id", "lang", merkle.digest(*fields.values()), merkle.digest(*claimed.values()))
+    return merkle.prove(manifest).select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), F.col("group_root").alias("subroot"), "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order that they can be applied in."""
+    return filter_audit.audit(filter_audit.count_combinations(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a quarter of the documents stays unseen by the model."""
+    docs = read_table(spark, folder, "documents")
+    found = language_id.predict(docs, language_id.train(docs.where(~is_held_out("doc_id"))), keep=["doc_id"])
+    return found.select("row.doc_id", is_held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
