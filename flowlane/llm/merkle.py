@@ -105,15 +105,18 @@ def _with_siblings(level: DataFrame) -> DataFrame:
 
 def build(rows: DataFrame, key: str, group: str, digest: Column, claim: Column) -> Manifest:
     """Hash all rows into one root; ``digest`` is a row's own, ``claim`` the one that ``prove`` is to check."""
-    leaves = rows.select(
+    # Rows are read once; what follows works with their digests.
+    leaves = materialize(rows.select(
         F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"), F.lit(1).cast("long").alias("leaves"),
-        F.col(key).alias("key"), digest.alias("digest"), claim.alias("claim"))
+        F.col(key).alias("key"), digest.alias("digest"), claim.alias("claim")), "manifest-digests")
     numbered = _numbered(leaves, ["key", "digest", "claim"])
     group_levels = _tree_levels(numbered.withColumn("name", F.struct("key", "claim")))
     roots = reduce(DataFrame.union, [level.where("is_last").select("tree", "leaves", F.col("above").alias("name"), F.col("top").alias("digest")) for level in group_levels])
     top_levels = _tree_levels(_numbered(roots.select(F.lit(TOP_TREE).alias("tree"), F.col("tree").alias("group"), "leaves", "name", "digest"), ["group"]))
     nodes = reduce(DataFrame.union, map(_with_siblings, group_levels[1:] + top_levels))
-    return Manifest(_with_siblings(group_levels[0]), nodes.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))))
+    nodes = nodes.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+    # Once they are written, Spark knows how few they are and broadcasts them to the leaves while that pays.
+    return Manifest(_with_siblings(group_levels[0]), materialize(nodes, "manifest-nodes"))
 
 
 CLIMB = """
