@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.operators import audits, synth, upkeep
+from flowlane.operators import audits, coverage, synth, upkeep
 from flowlane.operators import decode as decode_ops
 from flowlane.operators import flows as flow_reports
 from flowlane.operators.decode import decode_messages
 from flowlane.plans import load
 from flowlane.schema import ENVELOPE_COLUMNS, FLOW_COLUMNS, FLOW_SCHEMA, POSITION_COLUMNS
-from flowlane.session import run_folder, unique_suffix
+from flowlane.session import path_exists, run_folder, unique_suffix
 from flowlane.sources import log as msglog
 from flowlane.sources import tables
+from flowlane.streaming.backfill import backfill
 from flowlane.streaming.ingest import (
     AVAILABLE_NOW,
     QUARANTINE,
@@ -156,6 +157,21 @@ def flow_ingest_quarantine(spark: SparkSession, tables_dir: str, topics=ALL_TOPI
     return spark.read.table(job.quarantine_table).select(*QUARANTINE_COLUMNS)
 
 
+def ingest_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of each topic partition that the ingest never landed, or landed more than once."""
+    log = msglog.read_log(spark, messages_path(tables_dir)).select(*POSITION_COLUMNS)
+    return coverage.coverage_runs(log, coverage.committed_ranges(read_table(spark, tables_dir, "ingest_commits")))
+
+
+def ingest_backfill(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
+    """Land the messages of a topic that earlier ingests skipped; returns them decoded, with their positions."""
+    job = ingest_job(spark, f"{run_folder(spark, 'skipped')}/log", "ingest_backfill", topic)
+    log = msglog.read_log(spark, messages_path(tables_dir)).filter(F.col("topic") == topic)
+    backfill(spark, log, read_table(spark, tables_dir, "ingest_commits"), job)
+    skipped = msglog.topic_scan(spark, job.source, topic) if path_exists(spark, job.source) else log.limit(0)
+    return decode_messages(skipped.select(*POSITION_COLUMNS, "value"), POSITION_COLUMNS)
+
+
 # ------------------------------------------------------------ message log
 
 
