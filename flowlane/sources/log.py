@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlane.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, POSITION_COLUMNS
+from flowlane.sources.positions import first_readings
 
 KAFKA = "kafka"
 FILES = "files"
@@ -45,15 +46,19 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return p
 
 
-def _topic_filter(topics: str | Iterable[str]) -> Column:
-    if isinstance(topics, str):
-        return F.col("topic") == topics
-    return F.col("topic").isin(list(topics))
+def _of_topics(log: DataFrame, topics: str | Iterable[str] | None) -> DataFrame:
+    """The envelope columns of some or all topics. No topic is null: an empty name reads so from a folder."""
+    if topics is not None:
+        names = [topics] if isinstance(topics, str) else list(topics)
+        chosen = F.col("topic").isin(names)
+        log = log.filter(chosen | F.col("topic").isNull() if "" in names else chosen)
+    named = F.coalesce("topic", F.lit("")).alias("topic")
+    return log.select(*[named if c == "topic" else c for c in ENVELOPE_COLUMNS])
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, topics: str | Iterable[str] | None = None) -> DataFrame:
     """Batch read of a file log with the envelope schema, flat or in topic/partition folders."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
+    return _of_topics(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), topics)
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
@@ -121,12 +126,12 @@ def topic_scan(
         raise ValueError(f"unknown log format {source_format!r}")
     dedupe = True if dedupe is None else dedupe
     if not stream:
-        df = read_log(spark, source).filter(_topic_filter(topics))
+        df = read_log(spark, source, topics)
         return distinct_positions(df) if dedupe else df
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.parquet(stream_path(spark, source)).select(*ENVELOPE_COLUMNS).filter(_topic_filter(topics))
+    df = _of_topics(reader.parquet(stream_path(spark, source)), topics)
     if dedupe:
         df = stream_distinct_positions(df, copy_window)
     return df
@@ -135,13 +140,13 @@ def topic_scan(
 def stream_distinct_positions(df: DataFrame, copy_window: str | None = None) -> DataFrame:
     """Drop copies of a position from a stream, however late they arrive.
 
-    The state keeps every position read so far. Where copies are known to
+    The state keeps the runs of offsets read so far. Where copies are known to
     arrive soon after the message, ``copy_window`` bounds it: a position is
     forgotten once that much processing time has passed, and a later copy
     lands again.
     """
     if copy_window is None:
-        return df.dropDuplicates(POSITION_COLUMNS)
+        return first_readings(df)
     return (
         df.withColumn("_read_at", F.current_timestamp())
         .withWatermark("_read_at", copy_window)
@@ -150,10 +155,8 @@ def stream_distinct_positions(df: DataFrame, copy_window: str | None = None) ->
     )
 
 
-def partition_marks(log: DataFrame, topics: str | Iterable[str] | None = None) -> DataFrame:
-    """Highest offset and partition count per (topic, partition) of a batch log."""
-    if topics is not None:
-        log = log.filter(_topic_filter(topics))
+def partition_marks(log: DataFrame) -> DataFrame:
+    """Highest offset per (topic, partition) of a batch log."""
     return log.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
 
 

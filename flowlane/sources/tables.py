@@ -69,8 +69,9 @@ def create_flow_table(
     codec: str = DEFAULT_CODEC,
     partition_by: Sequence[str] = (),
     checkpoint: str | None = None,
+    columns: str | None = None,
 ) -> bool:
-    """Create the 17-column flow table if missing; returns True when created.
+    """Create the 17-column flow table (or one with other ``columns``) if missing; returns True when created.
 
     An existing table is left unchanged, whatever the arguments.
     """
@@ -88,7 +89,7 @@ def create_flow_table(
     spark.sql(
         f"""
         CREATE TABLE IF NOT EXISTS {name} (
-          {flow_ddl_columns()}
+          {columns or flow_ddl_columns()}
         )
         USING {file_source(fmt)}
         {options}

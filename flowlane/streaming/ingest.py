@@ -18,6 +18,9 @@ Controls (all optional):
 * ``trigger``: a processing-time interval such as ``"60 seconds"``, or
   ``"available_now"`` to process what is there in as many batches as
   needed and stop.
+* ``partition_by``: columns whose values each get a folder of their own. Plain files are
+  partitioned by a column ``<name>_key`` made from the value, since an empty text would
+  come back from a folder name as null; filter on it to read few folders.
 * ``partition_by`` with ``distribution`` ``"none"`` (fan-out: each task
   writes straight into the partitions it meets) or ``"clustered"`` (rows
   of equal partition values are shuffled to the same write task first).
@@ -35,13 +38,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlane.operators.decode import FAIL, FLAG, decode_messages
-from flowlane.schema import FLOW_COLUMNS
-from flowlane.session import path_exists
+from flowlane.schema import FLOW_COLUMNS, POSITION_COLUMNS, flow_ddl_columns
+from flowlane.session import path_exists, setting
 from flowlane.sources import log as msglog
 from flowlane.sources import tables
 
@@ -49,9 +52,6 @@ AVAILABLE_NOW = "available_now"
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
-# Concurrent writers per task for fan-out writes: partition values seen by a
-# task get their own open file instead of a sort by partition values.
-FANOUT_WRITERS = 64
 # Write tasks that share one combination of partition values in clustered mode.
 TASKS_PER_VALUE = 16
 
@@ -76,6 +76,8 @@ class IngestJob:
     write_options: dict[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     distribution: str = "none"
+    # Files that a fan-out task keeps open, one for each folder; past it Spark sorts the task's rows.
+    fanout_writers: int = 1000
     on_malformed: str = FAIL
     quarantine_table: str | None = None
     quarantine_location: str | None = None
@@ -97,8 +99,7 @@ def start_marks(spark: SparkSession, job: IngestJob) -> DataFrame:
     if not path_exists(spark, path):
         if _has_commits(spark, job.checkpoint):
             raise RuntimeError(f"checkpoint {job.checkpoint} has progress but no start marks")
-        log = msglog.read_log(spark, job.source)
-        marks = msglog.partition_marks(log, job.topics)
+        marks = msglog.partition_marks(msglog.read_log(spark, job.source, job.topics))
         marks.coalesce(1).write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
@@ -125,7 +126,7 @@ def _messages(spark: SparkSession, job: IngestJob) -> DataFrame:
         source_format=job.source_format,
         options=options,
         max_files_per_trigger=max_files,
-        dedupe=job.dedupe_positions,
+        dedupe=False,
     )
     if job.starting == "latest" and job.source_format == msglog.FILES:
         marks = start_marks(spark, job)
@@ -137,6 +138,9 @@ def _messages(spark: SparkSession, job: IngestJob) -> DataFrame:
         )
     elif job.starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
+    stream = stream.select(*(QUARANTINE_COLUMNS if job.on_malformed == QUARANTINE else [*POSITION_COLUMNS, "value"]))
+    if job.source_format == msglog.FILES and job.dedupe_positions is not False:
+        stream = msglog.stream_distinct_positions(stream)
     return stream
 
 
@@ -164,21 +168,38 @@ def _sink(spark: SparkSession, df: DataFrame, job: IngestJob, table: str, locati
     return _trigger(writer, job.trigger).toTable(table)
 
 
-def prepare_table(spark: SparkSession, job: IngestJob) -> None:
-    """Create database and flow table if missing and tie the table to the checkpoint."""
-    flows_ckpt = f"{job.checkpoint.rstrip('/')}/flows"
+def folder_columns(job: IngestJob) -> dict[str, Column]:
+    """The columns that the table is partitioned by, made from the values of ``partition_by``."""
+    if not tables.is_plain_files(job.fmt):
+        return {c: F.col(c) for c in job.partition_by}
+    return {f"{c}_key": F.concat(F.lit("="), F.col(c).cast("string")) for c in job.partition_by}
+
+
+def prepare_tables(spark: SparkSession, job: IngestJob) -> None:
+    """Create database, flow table and quarantine if missing and tie each table to its checkpoint."""
+    checkpoint = job.checkpoint.rstrip("/")
+    folders = folder_columns(job)
+    columns = ", ".join([flow_ddl_columns(), *[f"{c} STRING" for c in folders if c not in FLOW_COLUMNS]])
     tables.create_flow_table(
         spark, job.table, job.location, fmt=job.fmt, codec=job.codec,
-        partition_by=job.partition_by, checkpoint=flows_ckpt,
+        partition_by=list(folders), checkpoint=f"{checkpoint}/flows", columns=columns,
     )
-    tables.claim_checkpoint(spark, job.table, flows_ckpt)
+    tables.claim_checkpoint(spark, job.table, f"{checkpoint}/flows")
+    if job.on_malformed == QUARANTINE:
+        if not job.quarantine_table or not job.quarantine_location:
+            raise ValueError("quarantine needs quarantine_table and quarantine_location")
+        tables.create_flow_table(
+            spark, job.quarantine_table, job.quarantine_location, checkpoint=f"{checkpoint}/quarantine",
+            columns="topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY",
+        )
+        tables.claim_checkpoint(spark, job.quarantine_table, f"{checkpoint}/quarantine")
 
 
 def start_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
     """Start the ingest; returns the running queries (one, or two with a quarantine)."""
     if job.distribution not in ("none", "clustered"):
         raise ValueError("distribution must be 'none' or 'clustered'")
-    prepare_table(spark, job)
+    prepare_tables(spark, job)
     messages = _messages(spark, job)
     queries = []
     if job.on_malformed == QUARANTINE:
@@ -191,23 +212,14 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> list[StreamingQuery]:
     if job.partition_by and job.distribution == "clustered":
         # Several write tasks for each value, so that a frequent one isn't written by a single task.
         flows = flows.repartition(*job.partition_by, F.pmod(F.xxhash64(*FLOW_COLUMNS), F.lit(TASKS_PER_VALUE)))
-    writers_key = "spark.sql.maxConcurrentOutputFileWriters"
-    previous = spark.conf.get(writers_key, None)
-    if job.partition_by and job.distribution == "none":
-        spark.conf.set(writers_key, str(FANOUT_WRITERS))
-    try:
+    folders = folder_columns(job)
+    writers = job.fanout_writers if folders and job.distribution == "none" else 0
+    # A stream keeps the settings it started with.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(writers)):
         queries.append(
-            _sink(spark, flows, job, job.table, job.location, f"{job.checkpoint.rstrip('/')}/flows", job.partition_by)
+            _sink(spark, flows.withColumns(folders), job, job.table, job.location, f"{job.checkpoint.rstrip('/')}/flows", list(folders))
         )
-    finally:
-        # A stream keeps the settings it started with; the caller's session gets its own back.
-        if previous is None:
-            spark.conf.unset(writers_key)
-        else:
-            spark.conf.set(writers_key, previous)
     if bad is not None:
-        if not job.quarantine_table or not job.quarantine_location:
-            raise ValueError("quarantine needs quarantine_table and quarantine_location")
         q_ckpt = f"{job.checkpoint.rstrip('/')}/quarantine"
         qjob = IngestJob(**{**job.__dict__, "fmt": tables.PARQUET, "write_options": {}})
         queries.append(_sink(spark, bad, qjob, job.quarantine_table, job.quarantine_location, q_ckpt, ()))

@@ -181,15 +181,16 @@ def test_malformed_payload_fails_the_ingest(spark, scratch):
 
 
 def test_fanout_partitions_without_shuffle_or_sort(spark, scratch):
-    rows = messages(45)
+    rows = messages(45, protos=("tcp", "UDP", None, ""))
+    rows += [(None, encode_record(flow(100, "")), "t", 0, 500, T0, 0)]
     append(spark, rows, f"{scratch}/log")
     j = job(scratch, "fanout", partition_by=("ip_proto",), dedupe_positions=False)
     queries = run_ingest(spark, j)
     plan = queries[0]._jsq.explainInternal(False)
     assert "Exchange" not in plan and "Sort " not in plan
-    dirs = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/table/ip_proto=*"))
-    # Null values (all-null rows from deletion markers) get a partition of their own.
-    assert dirs == ["ip_proto=UDP", "ip_proto=__HIVE_DEFAULT_PARTITION__", "ip_proto=icmp", "ip_proto=tcp"]
+    dirs = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/table/ip_proto_key=*"))
+    # Null values (all-null rows from deletion markers) get a partition of their own, empty text another.
+    assert [d.split("=", 1)[1].replace("%3D", "=") for d in dirs] == ["=", "=UDP", "=icmp", "=tcp", "__HIVE_DEFAULT_PARTITION__"]
     got = Counter(tuple(r[c] for c in FLOW_COLUMNS) for r in spark.read.table(j.table).collect())
     assert got == landed_multiset(rows)
 
@@ -202,6 +203,40 @@ def test_clustered_distribution_shuffles_by_partition_values(spark, scratch):
     assert "Exchange hashpartitioning(ip_proto" in plan
 
 
+def test_copies_never_land_and_the_memory_of_positions_grows_with_gaps(spark, scratch):
+    from flowlane.sources import positions
+
+    rows = messages(900)
+    late = messages(1500, start=900)
+    j = job(scratch, "copies")
+    append(spark, rows + rows[::7], f"{scratch}/log")
+    run_ingest(spark, j)
+    append(spark, late + rows[::5] + late[:20], f"{scratch}/log")
+    query = run_ingest(spark, j)[0]
+    assert Counter(map(tuple, spark.read.table(j.table).collect())) == landed_multiset(rows + late)
+    # One entry for each partition, whatever the number of messages.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    read = [i % 5 != 0 for i in range(positions.BLOCK)]
+    assert positions.from_runs(positions.runs_of(read)).tolist() == read
+    assert positions.runs_of(positions.from_runs([0, positions.BLOCK])) == [0, positions.BLOCK]
+
+
+def test_an_empty_topic_name_is_found_again(spark, scratch):
+    sent = topic_publish(spark.createDataFrame([(b"a",), (b"b",)], "value binary"), f"{scratch}/log", "")
+    assert sorted(bytes(r.value) for r in read_log(spark, f"{scratch}/log", "").filter("topic = ''").collect()) == [b"a", b"b"]
+    assert sent.count() == 2 and read_log(spark, f"{scratch}/log", "t").count() == 0
+
+
+def test_a_lost_checkpoint_of_the_quarantine_is_refused(spark, scratch):
+    append(spark, messages(5) + [(None, b"", "t", 1, 77, T0, 0)], f"{scratch}/log")  # made-up bad payload
+    j = job(scratch, "lost", on_malformed="quarantine")
+    j.quarantine_table, j.quarantine_location = j.table + "_q", f"{scratch}/quarantine"
+    run_ingest(spark, j)
+    os.rename(f"{scratch}/ckpt/quarantine", f"{scratch}/elsewhere")
+    with pytest.raises(RuntimeError, match="would skip batches"):
+        run_ingest(spark, j)
+
+
 def test_avro_data_files(spark, scratch):
     rows = messages(20)
     append(spark, rows, f"{scratch}/log")
