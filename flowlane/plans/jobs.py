@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.operators import audits, coverage, synth, upkeep
+from flowlane.operators import audits, coverage, exporters, synth, upkeep
 from flowlane.operators import decode as decode_ops
 from flowlane.operators import flows as flow_reports
 from flowlane.operators.decode import decode_messages
@@ -30,6 +30,7 @@ from flowlane.streaming.ingest import (
     ingest_once,
     run_ingest,
 )
+from flowlane.streaming.rollup import read_rollup, start_rollup
 
 MAIN_TOPIC = "netflow.raw"
 SMOKE_TOPIC = "netflow.raw.smoke"
@@ -83,6 +84,21 @@ def flow_scope_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def exporter_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of more than 15 minutes in which an exporting device delivered no flows."""
+    return exporters.exporter_silences(read_table(spark, tables_dir, "flow_records"))
+
+
+def exporter_p95_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exporting device's peak and 95th percentile bit rate over five-minute intervals."""
+    return exporters.exporter_p95_rate(read_table(spark, tables_dir, "flow_records"))
+
+
+def network_traffic_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic between every two address ranges, with its busiest hour."""
+    return exporters.network_traffic_matrix(read_table(spark, tables_dir, "flow_records"), read_table(spark, tables_dir, "address_ranges"))
+
+
 # ------------------------------------------------------------ ingest
 
 
@@ -157,6 +173,14 @@ def flow_ingest_quarantine(spark: SparkSession, tables_dir: str, topics=ALL_TOPI
     return spark.read.table(job.quarantine_table).select(*QUARANTINE_COLUMNS)
 
 
+def exporter_rollup_stream(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
+    """Stream a topic into the hourly traffic table per exporting device; returns the table once all is read."""
+    run = run_folder(spark, "exporter_rollup")
+    messages = msglog.topic_scan(spark, messages_path(tables_dir), topic, stream=True, dedupe=False).select(*POSITION_COLUMNS, "value")
+    start_rollup(msglog.stream_distinct_positions(messages), f"{run}/table", f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_rollup(spark, f"{run}/table")
+
+
 def ingest_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of each topic partition that the ingest never landed, or landed more than once."""
     log = msglog.read_log(spark, messages_path(tables_dir)).select(*POSITION_COLUMNS)

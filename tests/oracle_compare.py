@@ -19,7 +19,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.11g}")
     return v
 
 
