@@ -29,6 +29,7 @@ from flowlane.streaming.ingest import (
     IngestJob,
     ingest_once,
     run_ingest,
+    start_ingest,
 )
 from flowlane.streaming.rollup import read_rollup, start_rollup
 
@@ -326,32 +327,42 @@ def flow_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flow_load_stream(spark: SparkSession, tables_dir: str, cycles: int = 3) -> DataFrame:
     """Serve endless load requests as a stream, stopped after ``cycles`` complete cycles."""
     run = run_folder(spark, "flow_load_stream")
-    sent_dir = f"{run}/sent"
-
-    def keep(cycle: int, sent: DataFrame) -> None:
-        sent.select(*load.LOAD_COLUMNS).write.mode("append").parquet(sent_dir)
-
+    checkpoint = f"{run}/checkpoint"
     query = load.start_load_stream(
         spark,
         read_table(spark, tables_dir, "producer_runs"),
         read_table(spark, tables_dir, "address_ranges"),
         read_table(spark, tables_dir, "value_domains"),
         f"{run}/log",
-        f"{run}/checkpoint",
+        checkpoint,
         existing=msglog.read_log(spark, messages_path(tables_dir)),
-        on_cycle=keep,
+        cycles=cycles,
     )
+    load.stop_after(query, cycles)
+    return load.cycle_messages(synth.replay(load.kept_batch(spark, checkpoint), cycles)).select(*load.LOAD_COLUMNS)
+
+
+def endless_replay_ingest(spark: SparkSession, tables_dir: str, source_topic: str = SMOKE_TOPIC,
+                          target_topic: str = "netflow.raw.soak", cycles: int = 3) -> DataFrame:
+    """Soak test: replay a topic's messages while the ingest lands them; stopped after ``cycles`` complete cycles.
+
+    The ingest then lands what is left in the log. Returns the flow table.
+    """
+    run = run_folder(spark, "endless_replay")
+    values = msglog.topic_scan(spark, messages_path(tables_dir), source_topic).select(F.lit(target_topic).alias("topic"), "value")
+    replay = load.start_replay(load.number_cycle(values.checkpoint(), None), f"{run}/log", f"{run}/checkpoint", cycles)
+    landing = None
     try:
-        while True:
-            if query.exception() is not None:
-                raise query.exception()
-            progress = query.lastProgress
-            if progress is not None and progress["batchId"] >= cycles - 1:
-                break
-            query.awaitTermination(0.5)
+        while not path_exists(spark, f"{run}/log") and not replay.awaitTermination(0.2):
+            pass
+        job = ingest_job(spark, f"{run}/log", "endless_replay", target_topic, trigger="1 second")
+        landing = start_ingest(spark, job)[0]
+        load.stop_after(replay, cycles)
+        landing.processAllAvailable()
     finally:
-        query.stop()
-    return spark.read.parquet(sent_dir).filter(F.col("cycle") <= cycles)
+        for query in filter(None, (replay, landing)):
+            query.stop()
+    return spark.read.table(job.table)
 
 
 def load_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def load_pipeline(
     """
     one_cycle = synth.sharded_load(spark, ranges, domains, shards, count, 1, draw_key)
     encoded = synth.encode_batch(one_cycle.drop("cycle")).withColumn("topic", F.lit(topic)).checkpoint()
-    replayed = synth.replay(encoded, cycles)
-    sent = load.send(replayed, log_path, existing, partitions)
+    sent = load.cycle_messages(synth.replay(load.number_cycle(encoded, existing, partitions), cycles))
+    load.append_messages(sent, log_path)
     return sent.select("shard", "client_id", "cycle", "seq", "topic", "partition", "offset", "key", "value")
 

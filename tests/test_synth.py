@@ -194,6 +194,37 @@ def test_endless_runs_stream_whole_batches(spark, sf0001, scratch):
     assert sent.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
 
 
+def test_a_repeated_cycle_sends_nothing_twice(spark, scratch):
+    import shutil
+
+    from flowlane.sources import log as msglog
+
+    batch = spark.createDataFrame([("t", bytes([i])) for i in range(40)] + [("t", None)], "topic string, value binary").checkpoint()
+
+    def run(checkpoint, cycles):
+        load.stop_after(load.start_replay(load.number_cycle(batch, None), f"{scratch}/log", f"{scratch}/{checkpoint}", cycles), cycles)
+
+    run("ckpt", 2)
+    # As if the driver had been lost after the second cycle's write: it has no commit and runs again.
+    later = lambda folder, names: [n for n in names if folder.endswith(("commits", "offsets")) and n.strip(".crc").isdigit() and int(n.strip(".crc")) > (0 if folder.endswith("commits") else 1)]
+    shutil.copytree(f"{scratch}/ckpt", f"{scratch}/copy", ignore=later)
+    run("copy", 3)
+    log = msglog.read_log(spark, f"{scratch}/log")
+    assert log.count() == 4 * 41
+    read = msglog.topic_scan(spark, f"{scratch}/log", "t")
+    assert read.count() == 3 * 41 and read.select("partition", "offset").distinct().count() == 3 * 41
+    assert {r["n"] for r in read.groupBy("value").agg(F.count("*").alias("n")).collect()} == {3}
+
+
+def test_ingest_lands_an_endless_replay_cycle_by_cycle(spark, odd):
+    from collections import Counter
+
+    from tests import brute
+
+    once = brute.landed(odd, {"netflow.raw.smoke"})
+    assert Counter(map(tuple, jobs.endless_replay_ingest(spark, odd).collect())) == Counter({k: 3 * n for k, n in once.items()})
+
+
 def test_load_pipeline_encodes_once_and_replays(spark, sf0001, scratch):
     from flowlane.plans.pipelines import load_pipeline
 
