@@ -5,8 +5,8 @@ these trees, in the order of their groups, are the leaves of one more tree, whos
 root is the manifest's. Every two neighbouring digests become the SHA-256 of both
 (a last one alone, of itself), written as hexadecimal text, until one is left.
 
-``build`` writes the levels of all trees as rows. A row holds up to 256 neighbouring
-nodes with the eight levels above them, so a group of any size is hashed in bounded
+``build`` writes the levels of all trees as rows. A row holds up to 1024 neighbouring
+nodes with the ten levels above them, so a group of any size is hashed in bounded
 pieces, and it names the node that they lead to. ``prove`` climbs from all leaves at
 once with a recursive query: at each step a leaf gathers the siblings on its way and
 folds the digest that is claimed for it into the one above. It ends at the root only
@@ -29,7 +29,7 @@ from flowlane.llm.staging import materialize
 from flowlane.session import setting
 
 #: Levels that a stored row spans; it holds up to 2 ** LEVELS nodes.
-LEVELS = 8
+LEVELS = 10
 #: A node is stored once for this many leaves below it, so that no row meets more of them in a join.
 LEAVES_PER_COPY = 2**16
 #: The tree over the groups' roots; names of the groups' own trees are empty or begin with "=".
@@ -119,21 +119,23 @@ def build(rows: DataFrame, key: str, group: str, digest: Column, claim: Column)
     return Manifest(_with_siblings(group_levels[0]), materialize(nodes, "manifest-nodes"))
 
 
+# Every leaf is written again at each step, so digests travel in bytes, half as long as their text.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT name.key AS key, place, digest,
-         aggregate(path, name.claim, (own, s) -> sha2(concat(s.before, own, s.after), 256)) AS folded,
+  SELECT name.key AS key, place, unhex(digest) AS digest,
+         unhex(aggregate(path, name.claim, (own, s) -> sha2(concat(s.before, own, s.after), 256))) AS folded,
          unhex(array_join(transform(path, s -> concat(s.before, s.after)), '')) AS siblings,
-         above, copies_above, CAST(NULL AS STRING) AS group_root, root
+         above, copies_above, CAST(NULL AS BINARY) AS group_root, unhex(root) AS root
   FROM {leaves}
   UNION ALL
   SELECT c.key, c.place, c.digest,
-         aggregate(n.path, c.folded, (own, s) -> sha2(concat(s.before, own, s.after), 256)),
+         unhex(aggregate(n.path, lower(hex(c.folded)), (own, s) -> sha2(concat(s.before, own, s.after), 256))),
          concat(c.siblings, unhex(array_join(transform(n.path, s -> concat(s.before, s.after)), ''))),
-         n.above, n.copies_above, coalesce(c.group_root, if(startswith(n.name, 'root:'), n.digest, NULL)), n.root
+         n.above, n.copies_above, coalesce(c.group_root, if(startswith(n.name, 'root:'), unhex(n.digest), NULL)), unhex(n.root)
   FROM climb c JOIN {nodes} n ON n.name = c.above AND n.copy = pmod(c.place, c.copies_above)
 )
-SELECT key, digest, group_root, root, lower(hex(siblings)) AS proof, folded AS folded_root, folded = root AS verified
+SELECT key, lower(hex(digest)) AS digest, lower(hex(group_root)) AS group_root, lower(hex(root)) AS root,
+       lower(hex(siblings)) AS proof, lower(hex(folded)) AS folded_root, folded = root AS verified
 FROM climb WHERE above IS NULL
 """
 

@@ -61,6 +61,7 @@ def proofs(spark, rows):
 @pytest.mark.parametrize("sizes", [{"en": 1}, {"en": 700, "de": 256, "fr": 257, None: 5, "": 1, "é": 2}])
 def test_proofs_equal_a_plain_recomputation(spark, sizes, monkeypatch):
     monkeypatch.setattr(merkle, "LEAVES_PER_COPY", 100)  # so that upper nodes have several copies
+    monkeypatch.setattr(merkle, "LEVELS", 4)  # and trees several stored levels
     rows = [(1000 * g + i, None if i % 5 == 0 else f"süd{i}", lang, None if i % 11 == 0 else i, "" if i % 3 == 0 else f"text {i}")
             for g, (lang, n) in enumerate(sizes.items()) for i in range(n)]
     found = proofs(spark, rows)
