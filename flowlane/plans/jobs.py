@@ -353,8 +353,8 @@ def endless_replay_ingest(spark: SparkSession, tables_dir: str, source_topic: st
     replay = load.start_replay(load.number_cycle(values.checkpoint(), None), f"{run}/log", f"{run}/checkpoint", cycles)
     landing = None
     try:
-        while not path_exists(spark, f"{run}/log") and not replay.awaitTermination(0.2):
-            pass
+        # A stream learns the folders of its log when it starts, so there must be some.
+        load.wait_for_cycles(replay, 1)
         job = ingest_job(spark, f"{run}/log", "endless_replay", target_topic, trigger="1 second")
         landing = start_ingest(spark, job)[0]
         load.stop_after(replay, cycles)
