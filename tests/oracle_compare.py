@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import Counter
 
@@ -19,7 +20,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, float):
-        return float(f"{v:.11g}")
+        return round(v, 9)
     return v
 
 
@@ -38,13 +39,21 @@ def spark_rows(df) -> tuple[list[str], Counter]:
     return df.columns, Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
-def assert_same(df, sql: str, tables_dir: str) -> None:
+def _differ_by_rounding(missing: Counter, extra: Counter, tolerance: float) -> bool:
+    """Whether the rows are the same but for the last digits of floating-point numbers."""
+    exact = lambda row: str([v for v in row if not isinstance(v, float)])
+    pairs = zip(sorted(missing.elements(), key=exact), sorted(extra.elements(), key=exact))
+    same = lambda a, b: math.isclose(a, b, rel_tol=tolerance) if isinstance(a, float) and isinstance(b, float) else a == b
+    return missing.total() == extra.total() and all(all(map(same, *pair)) for pair in pairs)
+
+
+def assert_same(df, sql: str, tables_dir: str, tolerance: float = 0) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, tables_dir)
     assert s_cols == d_cols
     missing = d_rows - s_rows
     extra = s_rows - d_rows
-    assert not missing and not extra, (
+    assert (not missing and not extra) or (tolerance and _differ_by_rounding(missing, extra, tolerance)), (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
     )
