@@ -17,9 +17,10 @@ verbatim, cover half of it or are ``enough`` of a long one, or when fitting ones
 cover half of its templates. Templates with fewer than ``literals`` ordinary words
 say too little and are left out; verbatim windows may have any words, so sums and
 lists of names are found too. A question shorter than a window is a window of its
-own length, for which documents are searched as well: a question of one word is in
-every document with that word. Templates too short for ``literals`` words only match
-documents that consist of nothing else. Null and empty texts match nothing; a null
+own length, for which documents are searched as well. Questions of fewer than
+``shortest`` words ("Why?") are part of ordinary text, and so only match documents
+that consist of nothing else, like templates too short for ``literals`` words.
+Questions that share an id count as one. Null and empty texts match nothing; a null
 id is reported as null.
 """
 
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlane.llm.shingles import Shingler
-from flowlane.llm.staging import ROW, materialize, with_row_numbers
+from flowlane.llm.staging import materialize, with_row_numbers
 
 #: Units that may follow a number.
 UNITS = (
@@ -80,7 +81,7 @@ def _both_forms(text: str) -> tuple[str, str]:
     )
 
 
-def _windows(window: int, literals: int, known=None):
+def _windows(window: int, literals: int, shortest: int, known=None):
     """Rows (id, text) to WINDOW_SCHEMA.
 
     Without ``known`` these are questions, each with windows of one length: ``window`` words, or all if it has fewer.
@@ -122,6 +123,8 @@ def _windows(window: int, literals: int, known=None):
                         own = slots[j : j + n]
                         if own.count(None) >= needed:
                             add(i, of_template[j], n, j, own)
+                    if n < shortest and n != total:
+                        continue
                     of_words = of_words ^ VERBATIM
                     found = hits(of_words)
                     if bits is not None:  # a document needs each verbatim window once
@@ -137,7 +140,7 @@ def _windows(window: int, literals: int, known=None):
 
 
 def contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, literals: int = 4, enough: int = 12,
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, literals: int = 4, enough: int = 12, shortest: int = 3,
     key: str = "doc_id", text: str = "text", item: str = "item_id",
 ) -> DataFrame:
     """One row for each document and question that it contains.
@@ -153,14 +156,14 @@ def contaminated(
         return T._parse_datatype_string(WINDOW_SCHEMA.format(key=table.schema["owner"].dataType.simpleString()))
 
     asked, corpus = rows(benchmark, item), rows(docs, key)
-    questions = materialize(asked.mapInArrow(_windows(window, literals), schema(asked)), "benchmark-windows")
+    questions = materialize(asked.mapInArrow(_windows(window, literals, shortest), schema(asked)), "benchmark-windows")
     wanted = questions.select("length", F.pmod("window", F.lit(FILTER_BITS)).alias("place")).distinct().toArrow()
     places = wanted["place"].to_numpy()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
     known = docs.sparkSession.sparkContext.broadcast((sorted(set(wanted["length"].to_pylist())), bits))
 
-    found = corpus.mapInArrow(_windows(window, literals, known), schema(corpus)).drop("verbatim", "length").withColumnsRenamed({"owner": "doc", "position": "doc_position", "slots": "doc_slots"})
+    found = corpus.mapInArrow(_windows(window, literals, shortest, known), schema(corpus)).drop("verbatim", "length").withColumnsRenamed({"owner": "doc", "position": "doc_position", "slots": "doc_slots"})
     asked = questions.withColumnsRenamed({"owner": "item"})
     # A passage keeps its distance to the question's beginning, so each row of the next step is one unbroken alignment,
     # or all verbatim windows, which have no values to compare.
@@ -187,8 +190,8 @@ def contaminated(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents without any benchmark question, with all their columns; each row is judged by itself, whatever its id."""
-    rows = with_row_numbers(docs, "documents-to-search")
-    found = contaminated(rows, benchmark, key=ROW, **options).select(ROW).distinct()
-    return rows.join(found, ROW, "left_anti").select(*docs.columns)
+    rows, row = with_row_numbers(docs, "documents-to-search")
+    found = contaminated(rows, benchmark, key=row, text=text, **options).select(row).distinct()
+    return rows.join(found, row, "left_anti").select(*docs.columns)

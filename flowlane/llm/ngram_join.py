@@ -12,7 +12,8 @@ Two texts are linked when their sets of n-grams have a similarity of at least
 3. Sets that share such an n-gram, directly or over others, form a candidate
    group. Only these few documents are read again.
 4. Within a group, sets are stored in prefix trees, one for each component
-   found so far. A new set walks a tree once for all sets that share a branch,
+   found so far. A new set visits the trees with which it shares some of its rarest
+   n-grams within the group. It walks a tree once for all sets that share a branch,
    leaves branches whose remaining length can't reach the required overlap, and
    stops at the first link, since one is enough to join the component.
 
@@ -27,6 +28,7 @@ ids are null. Rows that repeat an id are judged by their own text.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -38,12 +40,14 @@ from pyspark.sql import types as T
 
 from flowlane.llm.components import connected_components
 from flowlane.llm.shingles import Shingler
-from flowlane.llm.staging import ROW, materialize, small_batches, with_row_numbers
+from flowlane.llm.staging import materialize, small_batches, with_row_numbers
 
 #: Candidate documents up to this many are sent to all tasks (32 bytes each), beyond it they are joined by a shuffle.
 SMALL_TABLE_ROWS = 1_000_000
 #: N-grams that one task holds at once.
 BLOCK_NGRAMS = 8_000_000
+#: Rare n-grams that two sets must share before they are compared.
+SHARED = 5
 
 
 def required_overlap(total: int, percent: int) -> int:
@@ -103,11 +107,13 @@ class PrefixTree:
         stack = [(c, 0, 0) for c in self.root.children.values()]
         while stack:
             node, overlap, depth = stack.pop()
+            if percent * size > 100 * node.largest or percent * node.smallest > 100 * size:
+                continue
             overlap += int(np.count_nonzero(member[node.run]))
             depth += len(node.run)
             if node.ends and overlap >= required_overlap(size + depth, percent):
                 return True
-            if not node.children or percent * size > 100 * node.largest or percent * node.smallest > 100 * size:
+            if not node.children:
                 continue
             left = size - int(np.searchsorted(ngrams, node.run[-1], "right"))
             if overlap + min(left, node.largest - depth) >= required_overlap(size + max(node.smallest, overlap), percent):
@@ -116,31 +122,54 @@ class PrefixTree:
 
 
 def link_sets(sets: list[tuple[int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
-    """(set, a set of the same component) for each set, given distinct ids and their sorted n-grams."""
+    """(set, a set of the same component) for each set, given distinct ids and their sorted n-grams.
+
+    A set visits only the trees of components that have SHARED of its rarest
+    ``size - required + SHARED`` n-grams among their own rarest, as every similar
+    set must, so unlike sets hardly ever meet.
+    """
     tokens, numbers, counts = np.unique(np.concatenate([s for _, s in sets]), return_inverse=True, return_counts=True)
-    # Frequent n-grams first: near copies then share long branches.
+    # Frequent n-grams first: near copies then share long branches, and a set's rarest n-grams are its last.
     rank = np.empty(len(tokens), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(tokens))
     numbers, member, at = rank[numbers], np.zeros(len(tokens), bool), 0
-    components: list[tuple[int, list[PrefixTree]]] = []
+    repeated = int(np.count_nonzero(counts > 1))
+    trees: dict[int, list[PrefixTree]] = {}
+    joined: dict[int, int] = {}
+    having: dict[int, set[int]] = {}  # rare n-gram: components with it
+
+    def component(key: int) -> int:
+        while key in joined:
+            if joined[key] in joined:
+                joined[key] = joined[joined[key]]
+            key = joined[key]
+        return key
+
     for key, ngrams in sets:
         own = np.sort(numbers[at : at + len(ngrams)])
         at += len(ngrams)
+        required = required_of_one(len(own), percent)
+        rare = own[max(0, required - SHARED) : np.searchsorted(own, repeated)].tolist()
+        met: Counter[int] = Counter()
+        for ngram in rare:
+            having[ngram] = {component(k) for k in having.get(ngram, ())}
+            met.update(having[ngram])
         member[own] = True
-        linked, others = [], []
-        for component in components:
-            (linked if any(t.has_similar(own, member) for t in component[1]) else others).append(component)
+        linked = [k for k, shared in met.items() if shared >= min(SHARED, required) and any(t.has_similar(own, member) for t in trees[k])]
         member[own] = False
-        root = linked[0][0] if linked else key
-        trees = sorted((t for _, ts in linked for t in ts), key=lambda t: -len(t.members)) or [PrefixTree(percent)]
-        trees[0].add(own)
-        for small in [t for t in trees[1:] if len(t.members) < 64]:
+        root = max(linked, key=lambda k: len(trees[k][0].members), default=key)
+        merged = sorted((t for k in linked for t in trees.pop(k)), key=lambda t: -len(t.members)) or [PrefixTree(percent)]
+        merged[0].add(own)
+        for small in [t for t in merged[1:] if len(t.members) < 64]:
             for ngrams_of in small.members:
-                trees[0].add(ngrams_of)
-            trees.remove(small)
-        components = [*others, (root, trees)]
+                merged[0].add(ngrams_of)
+            merged.remove(small)
+        trees[root] = merged
+        joined.update((k, root) for k in linked if k != root)
+        for ngram in rare:
+            having[ngram].add(root)
         yield key, root
-        yield from ((r, root) for r, _ in linked[1:])
+        yield from ((k, root) for k in linked if k != root)
 
 
 # -- tasks -----------------------------------------------------------------------
@@ -156,13 +185,13 @@ def _longs(values: list[np.ndarray] | np.ndarray) -> pa.Array:
 
 
 def _set_sizes(n: int):
-    """Per row: its key, the number of its n-grams and the id of the set (null if empty)."""
+    """Per row: its key, its text's hash, the number of its n-grams and the id of the set (null if empty)."""
 
     def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(n)
         for batch in small_batches(batches):
-            found = [(len(s), set_id(s) if len(s) else None) for s in shingler.sets(_texts(batch.column(1)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([c for c, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())], ["key", "n_shingles", "set_id"])
+            found = [(len(s), set_id(s) if len(s) else None) for s in shingler.sets(_texts(batch.column(2)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([c for c, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())], ["key", "text_hash", "n_shingles", "set_id"])
 
     return sizes
 
@@ -264,8 +293,9 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's id, the number of its n-grams, and the smallest id of its component."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    key_type = rows.schema["key"].dataType
-    sets = materialize(rows.mapInArrow(_set_sizes(n), T.StructType([T.StructField("key", key_type), T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])), "ngram-sets")
+    hashed = rows.select("key", F.xxhash64("text").alias("text_hash"), "text")
+    numbers = [T.StructField(name, T.LongType()) for name in ("text_hash", "n_shingles", "set_id")]
+    sets = materialize(hashed.mapInArrow(_set_sizes(n), T.StructType([T.StructField("key", rows.schema["key"].dataType), *numbers])), "ngram-sets")
 
     shared = (
         _prefixes(rows.select("text"), n, percent)
@@ -274,21 +304,23 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     )
     candidates = connected_components(shared).select(F.col("node").alias("set_id"), F.col("root").alias("candidates"))
 
-    # One document of each set, and the blocks of groups that are too large for a task.
-    chosen = sets.join(candidates, "set_id").groupBy("candidates", "set_id").agg(F.min("key").alias("key"), F.max("n_shingles").alias("n"))
-    chosen = materialize(chosen, "candidates")
+    # One document of each set, and the blocks of groups that are too large for a task. Null and repeated ids need the text's hash.
+    document = F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("document")
+    chosen = sets.join(candidates, "set_id").groupBy("candidates", "set_id").agg(document, F.max("n_shingles").alias("n"))
+    chosen = materialize(chosen.select("candidates", "set_id", "document.key", "document.text_hash", "n"), "candidates")
     blocks = chosen.groupBy("candidates").agg(F.ceil(F.sum("n") / F.lit(BLOCK_NGRAMS)).cast("int").alias("blocks")).where("blocks > 1")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     tasks = (
         chosen.join(blocks, "candidates", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", "set_id", "candidates", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+        .select("key", "text_hash", "set_id", "candidates", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     )
     if chosen.count() <= SMALL_TABLE_ROWS:
         tasks = F.broadcast(tasks)
     task = ["candidates", "first", "second"]
     links = (
-        rows.withColumnRenamed("key", "own").join(tasks, F.col("own").eqNullSafe(F.col("key"))).select(*task, "set_id", "text")
+        hashed.withColumnsRenamed({"key": "own", "text_hash": "own_hash"})
+        .join(tasks, F.col("own").eqNullSafe(F.col("key")) & (F.col("own_hash") == F.col("text_hash"))).select(*task, "set_id", "text")
         .repartition(*task).sortWithinPartitions(*task)
         .mapInArrow(_join_blocks(n, percent), "a long, b long")
     )
@@ -300,11 +332,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns; rows without id or n-grams stay."""
-    rows = with_row_numbers(docs, "documents-to-compare")
-    ids = rows.where(F.col(key).isNotNull()).select(ROW, F.col(key).alias("id"))
-    members = materialize(near_copies(rows, n, percent, ROW, text).join(ids, ROW).select(ROW, "component_id", "id"), "components")
-    first = members.groupBy("component_id").agg(F.min(F.struct("id", ROW)).alias("first")).select(f"first.{ROW}")
-    dropped = materialize(members.select(ROW).join(first, ROW, "left_anti"), "near-copies")
+    rows, row = with_row_numbers(docs, "documents-to-compare")
+    ids = rows.where(F.col(key).isNotNull()).select(F.col(row).alias("row"), F.col(key).alias("id"))
+    found = near_copies(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), n, percent, "row")
+    members = materialize(found.join(ids, "row").select("row", "component_id", "id"), "components")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first")).select("first.row")
+    dropped = materialize(members.select("row").join(first, "row", "left_anti").withColumnRenamed("row", row), "near-copies")
     if dropped.count() <= SMALL_TABLE_ROWS:
         dropped = F.broadcast(dropped)
-    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

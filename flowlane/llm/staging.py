@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from flowlane.session import run_folder
 
 
-#: Tells rows apart whose ids are null or repeated.
-ROW = "_row"
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -30,9 +26,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` with a number for each row in the column ROW; read back, a row keeps its number."""
-    return materialize(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+def with_row_numbers(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` with a number for each row, to tell rows apart whose ids are null or repeated.
+
+    Gives the table, in which a row keeps its number, and the name of the new column, which ``df`` doesn't have.
+    """
+    column, taken = "_row", {c.lower() for c in df.columns}
+    while column in taken:
+        column += "_"
+    return materialize(df.withColumn(column, F.monotonically_increasing_id()), name), column
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

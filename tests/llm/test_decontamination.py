@@ -40,7 +40,14 @@ def test_short_questions_and_those_without_ordinary_words(spark):
     texts += [FILLER + "Very short. What is 20 percent of 90? " + FILLER, FILLER + "how many apples does Ann have " + FILLER, "Short", "Very short."]
     docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
     got = contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id, r.changed_values) for r in got} == {*((i, i, 0) for i in range(1, 6)), (7, 5, 1), (9, 4, 1)}
+    assert {(r.doc_id, r.item_id, r.changed_values) for r in got} == {*((i, i, 0) for i in (1, 2, 3, 5)), (7, 5, 1), (9, 4, 1)}
+
+
+def test_questions_of_one_or_two_words_are_ordinary_text(spark):
+    items = spark.createDataFrame([(1, "Why?"), (2, "the"), (3, "that say"), (4, OTHER)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, FILLER + "Why? the end"), (2, "why"), (3, "That say."), (4, OTHER)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(2, 1), (3, 3), (4, 4)}
+    assert (1, 2) in {(r.doc_id, r.item_id) for r in contaminated(docs, items, shortest=1).collect()}
 
 
 def test_contradicting_values_are_no_leak(spark):
@@ -60,3 +67,8 @@ def test_rows_with_null_or_repeated_ids_are_dropped_one_by_one(spark):
     docs = spark.createDataFrame([(None, OTHER), (None, FILLER), (1, OTHER), (1, FILLER)], "doc_id long, text string")
     kept = drop_contaminated(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(None, FILLER), (1, FILLER)]))
+
+
+def test_a_column_called_row_stays_as_it_is(spark):
+    docs = spark.createDataFrame([(1, OTHER, "x"), (2, FILLER, "y")], "doc_id long, text string, _ROW string")
+    assert [tuple(r) for r in drop_contaminated(docs, spark.createDataFrame(ITEMS, "item_id long, text string")).collect()] == [(2, FILLER, "y")]
