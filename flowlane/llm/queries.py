@@ -66,8 +66,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.train(docs), keep=["doc_id"])
     written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     plain = F.filter("spans", lambda s: s["pattern"])
-    counts = {f"n_{k}": F.size(F.filter(plain, lambda s: s["kind"] == k)).cast("long") for k in personal_data.KINDS}
-    return found.select("row.doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(written(plain), 256).alias("base_sha256"), written("spans").alias("spans"))
+    counts = {f"n_{k}": F.size(F.filter(plain, lambda s: s["kind"] == k)).cast("long") for k in personal_data.PATTERN_KINDS}
+    return found.select("row.doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(written(plain), 256).alias("base_sha256"), written("spans").alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from flowlane.llm.personal_data import Lattice, find_personal_data, fit, pattern_spans, places
+from flowlane.llm.personal_data import KINDS, PIECE, Lattice, all_spans, find_personal_data, fit, passes_luhn, pattern_spans, places
 
 CARD = "4041894974608795"
 SAMPLE = [
@@ -33,9 +33,68 @@ def test_the_random_field_adds_what_patterns_miss(spark):
     assert find_personal_data(docs.limit(0), model).collect() == []
 
 
+def made_up_places(count, seed=4):
+    """Texts with (kind, span) in forms that no pattern knows, or with numbers that are nobody's."""
+    rng = np.random.default_rng(seed)
+    digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    pick = lambda *values: str(rng.choice(values))
+    for i in range(count):
+        before, after = pick("the river", "und dann", "see also", "a green"), pick("and so on", "there", ", then", "mit dem")
+        host, octets = f"{pick('mail', 'post', 'web')}{digits(1)}.example.{pick('org', 'net')}", [str(x) for x in rng.integers(1, 255, 4)]
+        card = next(c for c in iter(lambda: "4" + digits(15), None) if passes_luhn(c))
+        word, number = pick("token", "password", "key"), f"{rng.integers(200, 999)}"
+        kind, span = [
+            ("email", f"{pick('ben', 'cleo')}.{digits(2)} [at] {host.replace('.', ' [dot] ')}"), ("email", f"{pick('ben', 'cleo')}_{digits(2)} @ {host}"),
+            ("ip", "[.]".join(octets)), ("phone", f"({number}) 555-{digits(4)}"), ("phone", f"{number}.555.{digits(4)}"),
+            ("card", ".".join(card[j : j + 4] for j in range(0, 16, 4))), ("secret", rng.bytes(20).hex()),
+            (None, f"version {digits(1)}.{digits(1)} of {digits(4)}"), (None, card[:-1] + str((int(card[-1]) + 3) % 10)), (None, f"commit {rng.bytes(20).hex()}"),
+        ][i % 10]
+        yield f'{before} {word} = "{span}" {after}' if kind == "secret" else f"{before} {span} {after}", {(kind, span)} if kind else set()
+
+
+def test_held_out_forms_are_found_precisely():
+    model, right, found, wanted = fit(SAMPLE * 5), 0, 0, 0
+    for text, spans in made_up_places(600):
+        got = {(s["kind"], text[s["start"] : s["end"]]) for s in all_spans(text, model) if not s["pattern"]}
+        right, found, wanted = right + len(got & spans), found + len(got), wanted + len(spans)
+    assert right >= 0.9 * found and right >= 0.9 * wanted, (right, found, wanted)
+
+
+def test_long_places_are_read_in_pieces():
+    model, phone = fit(SAMPLE * 5), "(269) 555-7711"
+    unit = "7 12 x 31 " * 19 + f"call {phone} now "
+    text = unit * (5 * PIECE // len(unit))
+    assert len(places(text)) == 1
+    assert [text[s["start"] : s["end"]] for s in all_spans(text, model)] == [phone] * text.count(phone)
+    assert all_spans("1" * 100_000, model) == []
+
+
+def brute_pattern_spans(text):
+    """The kinds' definitions as plain expressions."""
+    kinds = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    for number, (kind, pattern) in enumerate(kinds.items()):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            luhn = sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+            if {"email": True, "ip": all(int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else False,
+                "card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}[kind]:
+                yield m.start(), number, kind, m.end()
+
+
+def test_pattern_spans_equal_the_plain_expressions():
+    rng = np.random.default_rng(9)
+    parts = ["1", "25", "4041", "+", "-", ".", " ", "@", "a", "x.org", CARD, "(", ")", "10.0.0.1", "+1 269 555 7711", "b%c@d"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, 12))
+        assert pattern_spans(text) == [(s, k, e) for s, _, k, e in sorted(brute_pattern_spans(text))], text
+
+
 def test_marginals_and_best_spans_equal_all_segmentations_listed():
-    lattice = Lattice("a 12 b@c 3")
-    weights = np.random.default_rng(1).normal(size=(lattice.features.shape[1], 4))
+    lattice = Lattice("a 12 b@c 3456 7")
+    weights = np.random.default_rng(1).normal(size=(lattice.features.shape[1], len(KINDS)))
     scores, n = lattice.features @ weights, len(lattice.tokens)
     by_start = {}
     for s, (i, j) in enumerate(lattice.ends):
@@ -49,7 +108,7 @@ def test_marginals_and_best_spans_equal_all_segmentations_listed():
             yield total, rest
         for s, j in by_start.get(at, ()):
             for total, rest in segmentations(j):
-                for k in range(4):
+                for k in range(len(KINDS)):
                     yield total + scores[s, k], ((s, k), *rest)
 
     listed = list(segmentations(0))
@@ -57,7 +116,7 @@ def test_marginals_and_best_spans_equal_all_segmentations_listed():
     assert np.isclose(log_sum, np.log(sum(np.exp(t) for t, _ in listed)))
     s = len(scores) // 2
     assert np.isclose(probability[s, 1], sum(np.exp(t - log_sum) for t, spans in listed if (s, 1) in spans))
-    assert tuple(lattice.best(weights)) == max(listed)[1]
+    assert np.isclose(sum(scores[s, k] for s, k in lattice.best(weights)), max(listed)[0])
 
 
 def test_places_cover_every_digit():
