@@ -4,14 +4,16 @@ Labelled pages say how often a host, its registered domain and its public
 suffix turned out bad. Each level is a beta-binomial posterior whose prior is
 centred on the level above: all pages, then suffix, then domain, then host. The
 strength of each prior is estimated from how much the groups of that level
-differ, so a host with a handful of labelled pages stays near its domain's
-rate, and one with thousands speaks for itself. A page is blocked when the
-lower bound of its host's bad rate (mean minus ``z`` standard deviations) is
-above the limit. A short list of hand-written rules comes first.
+differ, and from how certain the level above is itself. So a host with a handful
+of labelled pages stays near its domain's rate, and one with thousands speaks for
+itself. A page is blocked when the lower bound of its host's bad rate (mean minus
+``z`` standard deviations) is above the limit, so a few bad pages never block hosts
+that nobody has judged. A short list of hand-written rules comes first.
 
 Null URLs and those without ``://`` have an empty host and path, are covered by
 no rule, and get the judgement of the empty host. Hosts without labelled pages
-get that of their domain, suffix or all pages.
+get that of their domain, suffix or all pages. Repeated pages are judged alike, one
+row each, and repeated outcomes count each time.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlane.llm.shrinkage import with_priors
 from flowlane.llm.staging import materialize
 
 LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,41 +66,11 @@ def registered_domain(host: Column, suffix: Column) -> Column:
     return F.when(host == suffix, host).otherwise(F.concat_ws(".", label, suffix))
 
 
-def _prior_strength(groups: DataFrame, prior: Column) -> float:
-    """How many pages the prior counts for, from the groups' spread around their prior means (method of moments).
-
-    The spread that counting alone doesn't explain is mean * (1 - mean) * rho, and the strength is 1 / rho - 1.
-    """
-    rate, chance = F.col("bad") / F.col("n"), prior * (1 - prior)
-    sums = groups.where("n > 0").agg(
-        F.sum(F.col("n") * F.pow(rate - prior, 2)).alias("spread"),
-        F.sum(chance).alias("by_chance"),
-        F.sum((F.col("n") - 1) * chance).alias("per_rho"),
-    ).first()
-    if not sums["per_rho"]:
-        return 10.0
-    rho = min(max((sums["spread"] - sums["by_chance"]) / sums["per_rho"], 1e-3), 0.5)
-    return 1 / rho - 1
-
-
-def _posterior(groups: DataFrame, prior: str, mean: str, deviation: str = "") -> DataFrame:
-    """Add the mean (and standard deviation) of each group's beta posterior, given the column with its prior mean."""
-    m = F.greatest(F.least(F.col(prior), F.lit(1 - 1e-6)), F.lit(1e-6))
-    strength = _prior_strength(groups, m)
-    a, b = F.col("bad") + strength * m, F.col("n") - F.col("bad") + strength * (1 - m)
-    columns = {mean: a / (a + b)} | ({deviation: F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))} if deviation else {})
-    return groups.withColumns(columns)
-
-
 def host_posteriors(hosts: DataFrame) -> DataFrame:
     """Estimated bad rate of each host, given one row a host: host, domain, suffix, n (judged pages, may be 0), bad."""
-    counts = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    all_pages = hosts.agg(*counts).first()
-    overall = ((all_pages["bad"] or 0) + 1) / ((all_pages["n"] or 0) + 2)
-    suffixes = _posterior(hosts.groupBy("suffix").agg(*counts).withColumn("overall", F.lit(overall)), "overall", "suffix_rate")
-    domains = hosts.groupBy("suffix", "domain").agg(*counts).join(suffixes.select("suffix", "suffix_rate"), "suffix")
-    domains = _posterior(domains, "suffix_rate", "domain_rate").select("domain", "domain_rate")
-    return _posterior(hosts.join(domains, "domain"), "domain_rate", "bad_rate", "bad_rate_sd").select("host", "bad_rate", "bad_rate_sd")
+    a, b = F.col("prior_hits") + F.col("hits"), F.col("prior_misses") + F.col("n") - F.col("hits")
+    known = with_priors(hosts.withColumnRenamed("bad", "hits"), ["suffix", "domain", "host"])
+    return known.select("host", (a / (a + b)).alias("bad_rate"), F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1))).alias("bad_rate_sd"))
 
 
 def judge_pages(

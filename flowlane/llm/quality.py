@@ -3,11 +3,13 @@
 A logistic classifier judges the text itself. Labelled documents also say how
 good a site (host) and each of its sections (path) are; those shares are
 shrunk towards the level above, sections to their site and sites to all
-documents, the more so the fewer labels they have. A document's log-odds are
-the classifier's plus what its section's posterior adds to the overall rate.
+documents, the more so the fewer labels they have and the less sites differ. A
+document's log-odds are the classifier's plus what its section's posterior,
+without the document's own label, adds to the overall rate.
 
 Null and empty texts are described like any other: no words, no variety. A null section is a group like any other;
-documents without a site have only the overall rate.
+documents without a site have only the overall rate. Rows without an id or with a repeated one are scored by their own
+text; repeated labels of an id count once, by the best of them.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Labelled documents that the level above counts for.
-PRIOR_DOCUMENTS = 20.0
+from flowlane.llm.shrinkage import with_priors
+from flowlane.llm.staging import materialize
+
 #: Bytes whose shares describe a text: upper case, digits, punctuation of prose, other symbols, line ends, bytes of other letters.
 BYTE_KINDS = (
     range(65, 91), range(48, 58), b".,;:'-", b"!?", b"#$%&*+<=>@^_`|~/\\()[]{}\"", b"\n", range(128, 256),
@@ -99,21 +102,15 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def section_posteriors(judged: DataFrame) -> DataFrame:
-    """(site, section, site_log_odds): how much better each section is than all documents, given rows (site, section, good)."""
-    counts = [F.count("good").alias("n"), F.sum("good").alias("good")]
-    sections = judged.where("good IS NOT NULL").groupBy("site", "section").agg(*counts)
-    total = sections.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    overall = F.lit(((total["good"] or 0) + 1.0) / ((total["n"] or 0) + 2.0))
-    shrunk = lambda n, good, prior: (good + PRIOR_DOCUMENTS * prior) / (n + PRIOR_DOCUMENTS)
-    sites = sections.groupBy(F.col("site").alias("of_site")).agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
-    joined = sections.join(sites, F.col("site").eqNullSafe(F.col("of_site")))
-    own = shrunk(F.col("n"), F.col("good"), shrunk(F.col("site_n"), F.col("site_good"), overall))
-    by_section = joined.select("site", "section", (_logit(own) - _logit(overall)).alias("site_log_odds"))
-    # Sections without labels follow their site.
-    of_sites = sites.select(F.col("of_site").alias("site"), F.lit(None).cast(judged.schema["section"].dataType).alias("section"),
-                            (_logit(shrunk(F.col("site_n"), F.col("site_good"), overall)) - _logit(overall)).alias("site_log_odds"))
-    return by_section.withColumn("whole_site", F.lit(False)).unionByName(of_sites.withColumn("whole_site", F.lit(True)))
+def section_counts(placed: DataFrame) -> tuple[DataFrame, float]:
+    """Each section's labels and the prior of its rate, given rows (site, section, good), and the overall rate of good documents.
+
+    Null is a section like any other, rows without a site are left out, and rows whose ``good`` is null only make a section known.
+    """
+    counts = [F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("hits")]
+    sections = materialize(placed.where("site IS NOT NULL").groupBy("site", "section").agg(*counts), "sections")
+    total = sections.agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).first()
+    return with_priors(sections, ["site", "section"]), ((total["hits"] or 0) + 1.0) / ((total["n"] or 0) + 2.0)
 
 
 def score(
@@ -132,12 +129,14 @@ def score(
         known_places = places.select(F.col(key).alias("key"), *placed)
         scored, sites = scored.join(known_places, "key", "left"), sites.join(known_places, "key", "left")
     good = labels.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max("good").cast("double").alias("good"))
-    posteriors = section_posteriors(sites.join(good, "key").select("site", "section", "good"))
-    own = posteriors.where("NOT whole_site").select(F.col("site").alias("s1"), F.col("section").alias("s2"), F.col("site_log_odds").alias("own"))
-    whole = posteriors.where("whole_site").select(F.col("site").alias("s3"), F.col("site_log_odds").alias("whole"))
+    counts, overall = section_counts(sites.join(good, "key", "left").select("site", "section", "good"))
+    sections = counts.withColumnsRenamed({"site": "of_site", "section": "of_section"})
+    # A document's own label says nothing about its site.
+    hits, n = F.col("hits") - F.coalesce("good", F.lit(0.0)), F.col("n") - F.col("good").isNotNull().cast("int")
+    rate = (F.col("prior_hits") + hits) / (F.col("prior_hits") + F.col("prior_misses") + n)
     known = (
-        scored.join(own, F.col("site").eqNullSafe(F.col("s1")) & F.col("section").eqNullSafe(F.col("s2")), "left")
-        .join(whole, F.col("site").eqNullSafe(F.col("s3")), "left")
-        .withColumn("site_log_odds", F.when(F.col("site").isNull(), 0.0).otherwise(F.coalesce("own", "whole", F.lit(0.0))))
+        scored.join(good, "key", "left")
+        .join(sections, (F.col("site") == F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")), "left")
+        .withColumn("site_log_odds", F.coalesce(_logit(rate) - _logit(F.lit(overall)), F.lit(0.0)))
     )
     return known.select(F.col("key").alias(key), "text_log_odds", "site_log_odds", (1 / (1 + F.exp(-F.col("text_log_odds") - F.col("site_log_odds")))).alias("score"))

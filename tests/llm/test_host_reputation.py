@@ -34,5 +34,16 @@ def test_sparse_hosts_follow_their_domain_and_rich_ones_their_own_pages(spark):
     assert got[0].verdict == "block" and got[3].verdict == got[4].verdict == got[5].verdict == "allow"
 
 
+def test_only_many_bad_pages_block_unseen_hosts(spark):
+    few = [(f"http://h{i % 7}.site.net/{i}", int(i < 13)) for i in range(34)]
+    many = [(f"http://h{i % 70}.site{i % 9}.net/{i}", int(i % 34 < 13)) for i in range(3400)]
+    for outcomes, verdict in ((few, "allow"), (many, "block")):
+        judged = spark.createDataFrame(outcomes, "url string, bad long")
+        pages = spark.createDataFrame([(1, "http://unseen.site.net/"), (1, "http://unseen.site.net/")], "page_id long, url string")
+        got = judge_pages(pages, judged, (), (), max_bad_rate=0.3).collect()
+        assert [r.verdict for r in got] == [verdict] * 2, got
+        assert 0.3 < got[0].bad_rate < 0.5 and (got[0].bad_rate_sd > 0.07) == (verdict == "allow")
+
+
 def test_empty_tables(spark):
     assert verdicts(spark, [], []) == {}

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from flowlane.llm.quality import score, section_posteriors, train
+from flowlane.llm.quality import score, train
 
 WORDS = "river stone cloud walks sings green paper over under light quiet table window garden bread salt".split()
 
@@ -27,11 +27,25 @@ def test_held_out_documents_and_odd_rows(spark):
     assert score(docs.limit(0), labels, model, "site", "score").collect() == []
 
 
+def site_log_odds(spark, rows):
+    """By id, what the site adds, for rows (site, section, good); all texts are the same."""
+    docs = spark.createDataFrame([(i, "river stone cloud", s, p) for i, (s, p, _) in enumerate(rows)], "doc_id long, text string, site string, section string")
+    labels = spark.createDataFrame([(i, g) for i, (*_, g) in enumerate(rows)], "doc_id long, good int")
+    return {r.doc_id: r.site_log_odds for r in score(docs, labels, train(docs, labels), "site", "section").collect()}
+
+
 def test_sparse_sections_stay_near_their_site(spark):
-    rows = [("a", "x", 0)] * 100 + [("a", "y", 1)] + [("b", "x", 1)] * 100 + [("b", None, 0)]
-    got = {(r.site, r.section, r.whole_site): r.site_log_odds for r in section_posteriors(spark.createDataFrame(rows, "site string, section string, good int")).collect()}
-    assert got["a", "x", False] < got["a", "y", False] < 0 < got["b", None, False] < got["b", "x", False]
-    assert got["a", None, True] < 0 < got["b", None, True]
+    rows = [(site, f"x{i % 5}", int((i // 5) % 5 < good)) for site, good in (("a", 1), ("b", 4)) for i in range(200)]
+    rows += [("a", "y", 1)] * 2 + [("b", None, 0)] * 2 + [("a", "new", None), ("b", "new", None), (None, "x", 1)]
+    got = site_log_odds(spark, rows)
+    assert got[0] < got[400] < 0 < got[402] < got[200]
+    assert got[404] < 0 < got[405] and got[406] == 0
+
+
+def test_a_document_is_not_judged_by_its_own_label(spark):
+    rows = [(s, "x", g) for s in "abcdef" for g in (0, 1, 1, 0)] + [("own", "x", 1)]
+    good, bad = site_log_odds(spark, rows), site_log_odds(spark, rows[:-1] + [("own", "x", 0)])
+    assert abs(good[24] - bad[24]) < 0.2 and good[1] < good[0]
 
 
 def test_sites_come_from_known_places(spark):
