@@ -118,6 +118,18 @@ def test_rate_cap_defers_and_never_drops(spark, scratch):
     assert got == landed_multiset(rows)
 
 
+def test_small_capped_batches_keep_their_state_in_few_partitions(spark, scratch):
+    rows = messages(60)
+    append(spark, rows + rows[::7], f"{scratch}/log", rows_per_file=10)
+    j = job(scratch, "capped_state", max_records=20, log_rows_per_file=10)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    query = run_ingest(spark, j)[0]
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress if p["numInputRows"]} == {1}
+    assert max(p["numInputRows"] for p in query.recentProgress) <= 20
+    assert Counter(map(tuple, spark.read.table(j.table).collect())) == landed_multiset(rows)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "1"
+
+
 def test_timed_trigger(spark, scratch):
     rows = messages(20)
     append(spark, rows, f"{scratch}/log")
