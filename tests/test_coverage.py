@@ -35,6 +35,22 @@ def test_runs_continue_over_slices(spark, monkeypatch, slice_size):
     assert found == {p: plain for p in ranges if (plain := plain_runs(logs[p], ranges[p]))}
 
 
+def test_long_ranges_cost_no_more_than_short_ones(spark, monkeypatch):
+    """Ranges over far more slices than there are messages: work for each slice of a range would never end."""
+    monkeypatch.setattr(coverage, "SLICE", 4)
+    far = 1 << 50
+    offsets = [0, 1, 5, 6, 7, 9, 40, far - 1, far, far + 9, far + 10]
+    ranges = [(0, far), (5, far + 10), (6, far), (7, 9), (far + 10, far + 11)]
+    log = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    covered = spark.createDataFrame([("t", 0, *r) for r in ranges], "topic string, partition int, start_offset long, end_offset long")
+    found = {(r.first_offset, r.last_offset, r.messages, r.landings) for r in coverage.coverage_runs(log, covered).collect()}
+    assert found == plain_runs(offsets, ranges)
+    apart = [(1, 2), (3, 6), (7, far), (far + 5, far + 10)]
+    chosen = spark.createDataFrame([("t", 0, *r) for r in apart], "topic string, partition int, start_offset long, end_offset long")
+    inside = sorted(r.offset for r in coverage.messages_in(log, chosen).collect())
+    assert inside == [o for o in offsets if any(s <= o < e for s, e in apart)]
+
+
 def skipped_messages(folder, topic):
     import pyarrow.parquet as pq
 
