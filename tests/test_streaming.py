@@ -11,8 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowlane.schema import ENVELOPE_SCHEMA, FLOW_COLUMNS
+from flowlane.session import setting
 from flowlane.sources.log import read_log, topic_publish
-from flowlane.streaming.ingest import AVAILABLE_NOW, IngestJob, ingest_once, run_ingest, sink_options
+from flowlane.streaming.ingest import (
+    AVAILABLE_NOW,
+    MOUNTED_DISK_FILES,
+    PROGRESS_FILES,
+    IngestJob,
+    ingest_once,
+    progress_files,
+    run_ingest,
+    sink_options,
+)
 from tests.plain_codec import encode_record
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -130,6 +140,26 @@ def test_small_capped_batches_keep_their_state_in_few_partitions(spark, scratch)
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "1"
 
 
+def test_progress_on_a_mounted_disk_is_written_the_quick_way(spark, scratch):
+    def way(j):
+        with progress_files(spark, j):
+            return spark.conf.get(PROGRESS_FILES, None)
+
+    rows = messages(60)
+    j = job(scratch, "progress", max_records=20, log_rows_per_file=10)
+    assert way(j) == MOUNTED_DISK_FILES
+    assert way(IngestJob(**{**j.__dict__, "checkpoint": "hdfs://nodes/progress"})) is None
+    usual = MOUNTED_DISK_FILES.replace("FileSystemBased", "FileContextBased")
+    append(spark, rows[:30], f"{scratch}/log", rows_per_file=10)
+    with setting(spark, PROGRESS_FILES, usual):
+        assert way(j) == usual
+        run_ingest(spark, j)
+    append(spark, rows[20:], f"{scratch}/log", rows_per_file=10)
+    run_ingest(spark, j)  # goes on from progress written the usual way
+    assert Counter(map(tuple, spark.read.table(j.table).collect())) == landed_multiset(rows)
+    assert spark.conf.get(PROGRESS_FILES, None) is None
+
+
 def test_timed_trigger(spark, scratch):
     rows = messages(20)
     append(spark, rows, f"{scratch}/log")
